@@ -1,0 +1,25 @@
+"""Join helpers: broadcast a dimension only behind a checked size bound.
+
+A dimension is broadcast when a row count (cheap on a Parquet scan: it reads
+footers only) proves it small.  Beyond the bound the plain join is left to
+Spark, which shuffles both sides and lets adaptive execution split skewed
+partitions or switch to a broadcast once real sizes are known.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, broadcast to every task.  The star join projects
+# dimensions to a few short text columns, well under 200 bytes a row, so the
+# bound keeps a broadcast below about 40 MB.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows."""
+    if max_rows is None or max_rows <= 0:
+        return dim
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if small else dim
