@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV options that keep text intact: quotes inside fields are doubled, every
-# field is quoted when needed, and an empty string stays distinct from null.
+# field is quoted when needed, outer spaces are kept, and an empty string
+# stays distinct from null.
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
