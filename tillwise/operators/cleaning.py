@@ -114,7 +114,8 @@ def classify_sales(raw: DataFrame) -> DataFrame:
     return staged.withColumn(REASON, reason)
 
 
-def _valid_projection(classified: DataFrame) -> DataFrame:
+def valid_lines(classified: DataFrame) -> DataFrame:
+    """The clean fact's columns of classified lines (filter on the reason first)."""
     return classified.select(
         *[
             F.col(f"_p_{c}").alias(c) if c not in ("bill_no", "source_file", "landed_at") else F.col(c)
@@ -126,7 +127,7 @@ def _valid_projection(classified: DataFrame) -> DataFrame:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The typed sales fact: every raw line that passes all rules, one row each."""
     classified = classify_sales(raw)
-    return _valid_projection(classified.where(F.col(REASON).isNull()))
+    return valid_lines(classified.where(F.col(REASON).isNull()))
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
@@ -138,6 +139,6 @@ def rejected_sales(raw: DataFrame) -> DataFrame:
 def split_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid and rejected lines from one classification of ``raw``."""
     classified = classify_sales(raw)
-    valid = _valid_projection(classified.where(F.col(REASON).isNull()))
+    valid = valid_lines(classified.where(F.col(REASON).isNull()))
     rejected = classified.where(F.col(REASON).isNotNull()).select(*RAW_COLUMNS, REASON)
     return valid, rejected

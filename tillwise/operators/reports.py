@@ -20,14 +20,9 @@ from tillwise.schemas import SUM_MONEY, TOTAL_MONEY
 INCENTIVE_RATE = Decimal("0.01")
 
 
-def customer_monthly_sales(customer_mart: DataFrame) -> DataFrame:
-    """Monthly spend per customer, one row per store address visited that month.
-
-    ``total_sales`` is the customer's full monthly total over all stores,
-    repeated on each store-address row, so the column must not be summed
-    (``customer_billing`` is the additive form).
-    """
-    by_address = (
+def customer_address_sales(customer_mart: DataFrame) -> DataFrame:
+    """Customer spend per store address and month, with the customer's name parts."""
+    return (
         customer_mart.withColumn("sales_date_month", month_label("sales_date"))
         .groupBy("customer_id", "store_address", "sales_date_month")
         .agg(
@@ -37,6 +32,10 @@ def customer_monthly_sales(customer_mart: DataFrame) -> DataFrame:
             F.sum("total_cost").alias("address_sales"),
         )
     )
+
+
+def customer_monthly_from_address_sales(by_address: DataFrame) -> DataFrame:
+    """The customer monthly report from per-address subtotals."""
     per_month = Window.partitionBy("customer_id", "sales_date_month")
     return by_address.select(
         "customer_id",
@@ -48,6 +47,16 @@ def customer_monthly_sales(customer_mart: DataFrame) -> DataFrame:
     )
 
 
+def customer_monthly_sales(customer_mart: DataFrame) -> DataFrame:
+    """Monthly spend per customer, one row per store address visited that month.
+
+    ``total_sales`` is the customer's full monthly total over all stores,
+    repeated on each store-address row, so the column must not be summed
+    (``customer_billing`` is the additive form).
+    """
+    return customer_monthly_from_address_sales(customer_address_sales(customer_mart))
+
+
 def customer_billing(customer_mart: DataFrame) -> DataFrame:
     """One additive billing row per customer and month: line count and spend."""
     return (
@@ -69,6 +78,11 @@ def customer_billing(customer_mart: DataFrame) -> DataFrame:
     )
 
 
+def seller_month_totals(team_mart: DataFrame) -> DataFrame:
+    """Per store, seller and month: total sales, line count and name parts."""
+    return _seller_month_totals(team_mart)
+
+
 def _seller_month_totals(team_mart: DataFrame) -> DataFrame:
     return team_mart.groupBy("store_id", "sales_person_id", "sales_month").agg(
         F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"),
@@ -99,7 +113,12 @@ def salesperson_rank(team_mart: DataFrame) -> DataFrame:
 
 def ranked_incentives(team_mart: DataFrame, rate: Decimal = INCENTIVE_RATE) -> DataFrame:
     """The incentive report with each seller's rank kept alongside."""
-    ranked = _rank_in_store_month(_seller_month_totals(team_mart))
+    return incentives_from_totals(_seller_month_totals(team_mart), rate)
+
+
+def incentives_from_totals(totals: DataFrame, rate: Decimal = INCENTIVE_RATE) -> DataFrame:
+    """Rank seller-month totals within store and month and pay the leaders."""
+    ranked = _rank_in_store_month(totals)
     pay = F.round(F.col("total_sales") * F.lit(rate), 2)
     incentive = F.when(F.col("sales_rank") == 1, pay).otherwise(F.lit(Decimal("0.00")))
     return ranked.select(
