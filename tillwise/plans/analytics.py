@@ -117,3 +117,12 @@ def seller_reporting_chain_job(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_team_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.manager_team_sales(enriched_fact(spark, root), tables.read_sales_team(spark, root))
+
+
+# --- propensity ---------------------------------------------------------------
+
+
+def repeat_purchase_propensity_job(spark: SparkSession, root: str) -> DataFrame:
+    from tillwise.operators.propensity import repeat_purchase_propensity
+
+    return repeat_purchase_propensity(customer_mart_rows(spark, root), tables.read_shoppers(spark, root))
