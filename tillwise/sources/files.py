@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # CSV options that keep text intact: quotes inside fields are doubled, every
 # field is quoted when needed, outer spaces are kept, and an empty string
@@ -97,19 +97,38 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     df.orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# A quoted empty field ("") is read as this private-use character and turned
+# back into empty text, so empty text and null (an empty unquoted field) stay
+# apart on a round trip.
+EMPTY_TEXT_MARK = "\ue000"
+
+
+def _restore_empty_text(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV with a declared schema (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT_MARK)
+    return _restore_empty_text(reader.schema(schema).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV, inferring column types from the text (costs an extra pass)."""
-    return (
+    reader = (
         spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_TEXT_MARK)
         .option("inferSchema", "true")
         .option("preferDate", "true")
-        .csv(path)
     )
+    return _restore_empty_text(reader.csv(path))
 
 
 def data_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
