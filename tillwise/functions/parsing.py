@@ -25,8 +25,7 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def clean_text(col: Column | str) -> Column:
     """Trim white space from both ends; empty text becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.trim(c, F.lit(WHITESPACE))
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.nullif(F.btrim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
 def parse_bigint(text: Column) -> Column:
@@ -45,8 +44,12 @@ def parse_money(text: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """Exactly ``yyyy-MM-dd`` naming a real calendar day, else null."""
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    """Exactly ``yyyy-MM-dd`` naming a real calendar day, else null.
+
+    The pattern fixes the shape; the cast rejects impossible days such as
+    ``2024-02-30``.
+    """
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def month_label(date_col: Column | str) -> Column:

@@ -59,26 +59,45 @@ def ingest_sales(*sources: DataFrame) -> DataFrame:
     return raw.withColumn("source_system", source_system(F.col("source_file")))
 
 
-def conform_columns(raw: DataFrame) -> list[Column]:
-    """The clean fact's columns parsed from raw text, without filling or rejecting."""
+# Raw text fields that cleaning trims and parses.
+TEXT_FIELDS = [
+    "customer_id",
+    "store_id",
+    "product_name",
+    "sales_date",
+    "sales_person_id",
+    "price",
+    "quantity",
+    "total_cost",
+]
+
+
+def _trimmed(raw: DataFrame) -> DataFrame:
+    """Raw columns plus each text field trimmed once (``_t_`` prefix)."""
+    return raw.select(*RAW_COLUMNS, *[clean_text(c).alias(f"_t_{c}") for c in TEXT_FIELDS])
+
+
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
+def _parsed_columns() -> list[Column]:
+    t = _t
     return [
-        F.col("bill_no"),
-        parse_bigint(clean_text("customer_id")).alias("customer_id"),
-        parse_bigint(clean_text("store_id")).alias("store_id"),
-        F.lower(clean_text("product_name")).alias("product_name"),
-        parse_iso_date(clean_text("sales_date")).alias("sales_date"),
-        parse_bigint(clean_text("sales_person_id")).alias("sales_person_id"),
-        parse_money(clean_text("price")).alias("price"),
-        parse_int(clean_text("quantity")).alias("quantity"),
-        parse_money(clean_text("total_cost")).alias("total_cost"),
-        F.col("source_file"),
-        F.col("landed_at"),
+        parse_bigint(t("customer_id")).alias("customer_id"),
+        parse_bigint(t("store_id")).alias("store_id"),
+        F.lower(t("product_name")).alias("product_name"),
+        parse_iso_date(t("sales_date")).alias("sales_date"),
+        parse_bigint(t("sales_person_id")).alias("sales_person_id"),
+        parse_money(t("price")).alias("price"),
+        parse_int(t("quantity")).alias("quantity"),
+        parse_money(t("total_cost")).alias("total_cost"),
     ]
 
 
 def conform_sales(raw: DataFrame) -> DataFrame:
     """Apply the declared fact schema to raw lines: every row kept, bad fields null."""
-    return raw.select(*conform_columns(raw))
+    return _trimmed(raw).select("bill_no", *_parsed_columns(), "source_file", "landed_at")
 
 
 def _filled_total(price: Column, quantity: Column, total: Column) -> Column:
@@ -99,11 +118,11 @@ def classify_sales(raw: DataFrame) -> DataFrame:
     Rows with a null reason are valid.  Both outputs of cleaning are
     projections of this one frame.
     """
-    conformed = conform_columns(raw)
-    parsed = [col.alias(f"_p_{name}") for col, name in zip(conformed, CLEAN_COLUMNS)]
-    staged = raw.select(*[F.col(c) for c in RAW_COLUMNS], *parsed[1:9])
+    parsed = _trimmed(raw).select(
+        *RAW_COLUMNS, *[col.alias(f"_p_{name}") for col, name in zip(_parsed_columns(), TEXT_FIELDS)]
+    )
     filled = _filled_total(F.col("_p_price"), F.col("_p_quantity"), F.col("_p_total_cost"))
-    staged = staged.withColumn("_p_total_cost", filled)
+    staged = parsed.withColumn("_p_total_cost", filled)
     reason = _reason(
         F.col("_p_customer_id"),
         F.col("_p_store_id"),

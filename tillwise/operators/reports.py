@@ -16,6 +16,12 @@ from tillwise.functions.names import lenient_full_name, strict_full_name
 from tillwise.functions.parsing import month_label, previous_month_label
 from tillwise.schemas import SUM_MONEY, TOTAL_MONEY
 
+# Customer and seller details carried through aggregations.  They depend on
+# the customer or seller key alone, so grouping by them as well changes no
+# group, and keeps every aggregation buffer fixed-width (hash aggregation).
+CUSTOMER_DETAILS = ["customer_first_name", "customer_last_name", "phone_number"]
+SELLER_NAMES = ["sales_first_name", "sales_last_name"]
+
 # Share of a store's top seller's monthly sales paid as incentive.
 INCENTIVE_RATE = Decimal("0.01")
 
@@ -24,13 +30,13 @@ def customer_address_sales(customer_mart: DataFrame) -> DataFrame:
     """Customer spend per store address and month, with the customer's name parts."""
     return (
         customer_mart.withColumn("sales_date_month", month_label("sales_date"))
-        .groupBy("customer_id", "store_address", "sales_date_month")
-        .agg(
-            F.first("customer_first_name", ignorenulls=True).alias("customer_first_name"),
-            F.first("customer_last_name", ignorenulls=True).alias("customer_last_name"),
-            F.first("phone_number", ignorenulls=True).alias("phone_number"),
-            F.sum("total_cost").alias("address_sales"),
+        .groupBy(
+            "customer_id",
+            "store_address",
+            "sales_date_month",
+            *CUSTOMER_DETAILS,
         )
+        .agg(F.sum("total_cost").alias("address_sales"))
     )
 
 
@@ -61,16 +67,14 @@ def customer_billing(customer_mart: DataFrame) -> DataFrame:
     """One additive billing row per customer and month: line count and spend."""
     return (
         customer_mart.withColumn("sales_month", month_label("sales_date"))
-        .groupBy("customer_id", "sales_month")
+        .groupBy("customer_id", "sales_month", "customer_first_name", "customer_last_name")
         .agg(
-            F.first("customer_first_name", ignorenulls=True).alias("first"),
-            F.first("customer_last_name", ignorenulls=True).alias("last"),
             F.count(F.lit(1)).alias("line_count"),
             F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"),
         )
         .select(
             "customer_id",
-            strict_full_name("first", "last").alias("full_name"),
+            strict_full_name("customer_first_name", "customer_last_name").alias("full_name"),
             "sales_month",
             "line_count",
             "total_sales",
@@ -84,11 +88,9 @@ def seller_month_totals(team_mart: DataFrame) -> DataFrame:
 
 
 def _seller_month_totals(team_mart: DataFrame) -> DataFrame:
-    return team_mart.groupBy("store_id", "sales_person_id", "sales_month").agg(
+    return team_mart.groupBy("store_id", "sales_person_id", "sales_month", *SELLER_NAMES).agg(
         F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"),
         F.count(F.lit(1)).alias("line_count"),
-        F.first("sales_first_name", ignorenulls=True).alias("sales_first_name"),
-        F.first("sales_last_name", ignorenulls=True).alias("sales_last_name"),
     )
 
 
@@ -144,10 +146,8 @@ def top_salespeople(team_mart: DataFrame, k: int = 10) -> DataFrame:
     ranks are then computed over the at most k distinct qualifying totals, so no
     step gathers all sellers on one task.
     """
-    totals = team_mart.groupBy("sales_person_id").agg(
+    totals = team_mart.groupBy("sales_person_id", *SELLER_NAMES).agg(
         F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"),
-        F.first("sales_first_name", ignorenulls=True).alias("first"),
-        F.first("sales_last_name", ignorenulls=True).alias("last"),
     )
     kth = totals.where(F.col("total_sales").isNotNull()).orderBy(F.col("total_sales").desc()).limit(k)
     threshold = kth.agg(F.min("total_sales")).scalar()
@@ -160,7 +160,7 @@ def top_salespeople(team_mart: DataFrame, k: int = 10) -> DataFrame:
     )
     return leaders.join(F.broadcast(ranks), "total_sales").select(
         "sales_person_id",
-        lenient_full_name("first", "last").alias("full_name"),
+        lenient_full_name("sales_first_name", "sales_last_name").alias("full_name"),
         "total_sales",
         "sales_rank",
     )

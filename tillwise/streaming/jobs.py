@@ -206,11 +206,11 @@ def start_landing_audit(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = cleaning.classify_sales(batch)
-        distinct_lines = classified.groupBy(*cleaning.RAW_COLUMNS).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.first(cleaning.REASON).alias("reason"),
-            F.first("_p_sales_date").alias("parsed_date"),
-        )
+        distinct_lines = classified.groupBy(
+            *cleaning.RAW_COLUMNS,
+            F.col(cleaning.REASON).alias("reason"),
+            F.col("_p_sales_date").alias("parsed_date"),
+        ).agg(F.count(F.lit(1)).alias("n"))
         write_batch(distinct_lines, batch_id, out_dir)
 
     return _start(spark, landing_stream(spark, landing_dir, max_files_per_trigger), "landing_audit", checkpoint, handle)
@@ -218,7 +218,7 @@ def start_landing_audit(
 
 def landing_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per source file: the audit over every distinct line delivered so far."""
-    lines = read_batches(spark, out_dir).groupBy(*cleaning.RAW_COLUMNS).agg(
-        F.sum("n").alias("n"), F.first("reason").alias("reason"), F.first("parsed_date").alias("parsed_date")
+    lines = read_batches(spark, out_dir).groupBy(*cleaning.RAW_COLUMNS, "reason", "parsed_date").agg(
+        F.sum("n").alias("n")
     )
     return quality.file_audit_from_distinct_lines(lines)
