@@ -117,3 +117,16 @@ def test_large_dimension_falls_back_to_a_shuffle_join(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
+
+
+def test_hot_customer_split_join_equals_plain_join(spark, odd):
+    from tillwise.operators.joins import hot_keys
+    from tillwise.sources import tables
+
+    clean = jobs.clean_fact(spark, odd)
+    shoppers = tables.read_shoppers(spark, odd)
+    hot = [r.customer_id for r in hot_keys(clean, "customer_id").collect()]
+    assert 100000 in hot
+    split = star.sales_with_customer(clean, shoppers, max_broadcast_rows=10)
+    con = duck(odd)
+    assert_same_rows(split, con, star_sql.SALES_WITH_CUSTOMER_SQL)

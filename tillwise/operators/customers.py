@@ -8,7 +8,7 @@ those compact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import month_label
@@ -44,15 +44,22 @@ def customer_purchase_summary(customer_mart: DataFrame) -> DataFrame:
 
 
 def repeat_customer_rate(customer_mart: DataFrame) -> DataFrame:
-    """Per month: active customers and those whose first purchase was in an earlier month."""
-    months = customer_mart.select("customer_id", month_label("sales_date").alias("sales_month")).distinct()
-    first = months.groupBy("customer_id").agg(F.min("sales_month").alias("first_month"))
-    joined = months.join(first, "customer_id")
+    """Per month: active customers and those whose first purchase was in an earlier month.
+
+    One aggregation to (customer, month) rows carries each month's first
+    purchase date; a window over each customer's few month rows gives the
+    customer's first month.
+    """
+    months = customer_mart.groupBy("customer_id", month_label("sales_date").alias("sales_month")).agg(
+        F.min("sales_date").alias("first_in_month")
+    )
+    per_customer = Window.partitionBy("customer_id")
+    flagged = months.withColumn("first_date", F.min("first_in_month").over(per_customer))
     return (
-        joined.groupBy("sales_month")
+        flagged.groupBy("sales_month")
         .agg(
             F.count(F.lit(1)).alias("active_customers"),
-            F.count_if(F.col("first_month") < F.col("sales_month")).alias("repeat_customers"),
+            F.count_if(month_label("first_date") < F.col("sales_month")).alias("repeat_customers"),
         )
         .withColumn(
             "repeat_rate", F.col("repeat_customers").cast("double") / F.col("active_customers").cast("double")

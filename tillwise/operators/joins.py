@@ -23,3 +23,43 @@ def bounded_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_R
         return dim
     small = dim.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(dim) if small else dim
+
+
+# A key is hot when it holds at least this share of the sampled fact rows.
+HOT_KEY_SHARE = 0.01
+# Fraction of fact rows sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """Keys holding at least ``share`` of a sample of ``fact``.
+
+    At most ``1 / share`` keys qualify, so the result is small by
+    construction.  The sample only decides which rows take which join path;
+    no row is dropped, so a missed or spurious hot key costs time, not
+    correctness.
+    """
+    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= F.lit(share) * total).select(key)
+
+
+def join_splitting_hot_keys(
+    fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Equi-join ``fact`` to a dimension with unique ``key``, routing hot keys around the shuffle.
+
+    Fact rows whose key is hot join a broadcast of the few matching dimension
+    rows (at most one per hot key); all other rows take the shuffle join.  A
+    key holding a third of the fact then never lands on one reducer.
+    """
+    if hot is None:
+        hot = hot_keys(fact, key)
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    tagged = fact.join(hot, key, "left")
+    is_hot = F.col("_hot").isNotNull()
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = tagged.where(is_hot).drop("_hot").join(hot_dim, key, how)
+    cold_part = tagged.where(~is_hot).drop("_hot").join(dim, key, how)
+    return hot_part.unionByName(cold_part)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import lenient_full_name, strict_full_name
@@ -118,18 +118,27 @@ def ranked_incentives(team_mart: DataFrame, rate: Decimal = INCENTIVE_RATE) -> D
     return incentives_from_totals(_seller_month_totals(team_mart), rate)
 
 
+def incentive(rate: Decimal = INCENTIVE_RATE) -> Column:
+    """``rate`` of ``total_sales`` rounded half away from zero to cents for rank 1, else 0.00."""
+    pay = F.round(F.col("total_sales") * F.lit(rate), 2)
+    return F.when(F.col("sales_rank") == 1, pay).otherwise(F.lit(Decimal("0.00"))).cast(SUM_MONEY)
+
+
+def rank_in_store_month(totals: DataFrame) -> DataFrame:
+    """Seller-month totals with ``sales_rank`` within store and month (ties share a rank)."""
+    return _rank_in_store_month(totals)
+
+
 def incentives_from_totals(totals: DataFrame, rate: Decimal = INCENTIVE_RATE) -> DataFrame:
     """Rank seller-month totals within store and month and pay the leaders."""
     ranked = _rank_in_store_month(totals)
-    pay = F.round(F.col("total_sales") * F.lit(rate), 2)
-    incentive = F.when(F.col("sales_rank") == 1, pay).otherwise(F.lit(Decimal("0.00")))
     return ranked.select(
         "store_id",
         "sales_person_id",
         lenient_full_name("sales_first_name", "sales_last_name").alias("full_name"),
         "sales_month",
         "total_sales",
-        incentive.cast(SUM_MONEY).alias("incentive"),
+        incentive(rate).alias("incentive"),
         "sales_rank",
     )
 
@@ -171,6 +180,11 @@ def store_monthly_trend(team_mart: DataFrame) -> DataFrame:
     totals = team_mart.groupBy("store_id", "sales_month").agg(
         F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
     )
+    return trend_from_totals(totals)
+
+
+def trend_from_totals(totals: DataFrame) -> DataFrame:
+    """Store-month totals compared with the same store's previous calendar month."""
     previous = totals.select(
         "store_id",
         F.col("sales_month").alias("previous_month"),

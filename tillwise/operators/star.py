@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tillwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_splitting_hot_keys
 from tillwise.schemas import ENRICHED_SALES, names
 
 LINE_COLUMNS = ["customer_id", "store_id", "sales_date", "sales_person_id", "total_cost"]
@@ -61,9 +61,20 @@ def _sellers(sales_team: DataFrame) -> DataFrame:
 def sales_with_customer(
     clean: DataFrame, shoppers: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Clean lines joined to their customer; lines with an unknown customer drop out."""
-    customers = bounded_broadcast(_customers(shoppers), max_broadcast_rows)
-    return clean.select(*LINE_COLUMNS).join(customers, "customer_id", "inner").select(*SALES_WITH_CUSTOMER)
+    """Clean lines joined to their customer; lines with an unknown customer drop out.
+
+    A small customer table is broadcast.  A large one is joined by shuffle,
+    with hot accounts (such as a walk-in customer holding a large share of
+    all lines) routed through a broadcast of their few dimension rows.
+    """
+    customers = _customers(shoppers)
+    lines = clean.select(*LINE_COLUMNS)
+    small = bounded_broadcast(customers, max_broadcast_rows)
+    if small is not customers:
+        joined = lines.join(small, "customer_id", "inner")
+    else:
+        joined = join_splitting_hot_keys(lines, customers, "customer_id")
+    return joined.select(*SALES_WITH_CUSTOMER)
 
 
 def sales_with_store(

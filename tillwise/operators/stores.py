@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import month_label
+from tillwise.operators import reports
 from tillwise.schemas import SUM_MONEY, TOTAL_MONEY
 
 # HyperLogLog sketch size (log2 of buckets): 2^14 buckets give a relative
@@ -32,27 +33,35 @@ def store_roster(enriched: DataFrame) -> DataFrame:
     return pairs.withColumn("store_count", F.count(F.lit(1)).over(per_seller))
 
 
-def store_month_scorecard(enriched: DataFrame, ranked_incentives: DataFrame, trend: DataFrame) -> DataFrame:
+def store_month_scorecard(enriched: DataFrame) -> DataFrame:
     """Sales, activity, leaders, incentives paid and growth per store and month.
 
-    ``ranked_incentives`` is the incentive report with ``sales_rank`` kept;
-    ``trend`` is the store monthly trend.
+    One pass over the enriched lines builds (store, month, seller, customer)
+    subtotals; totals, distinct counts, seller ranks with their incentives and
+    the month-on-month growth are all derived from those compact rows.
     """
-    activity = (
-        enriched.groupBy("store_id", month_label("sales_date").alias("sales_month"), "customer_id", "sales_person_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_cost").alias("s"))
-    )
+    activity = enriched.groupBy(
+        "store_id", month_label("sales_date").alias("sales_month"), "sales_person_id", "customer_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("total_cost").alias("s"))
     base = activity.groupBy("store_id", "sales_month").agg(
         F.sum("s").cast(SUM_MONEY).alias("total_sales"),
         F.sum("n").cast("bigint").alias("line_count"),
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("sales_person_id").alias("active_sellers"),
     )
+    seller_totals = activity.groupBy("store_id", "sales_month", "sales_person_id").agg(
+        F.sum("s").cast(SUM_MONEY).alias("total_sales")
+    )
     leaders = (
-        ranked_incentives.where(F.col("sales_rank") == 1)
+        reports.rank_in_store_month(seller_totals)
+        .where(F.col("sales_rank") == 1)
         .groupBy("store_id", "sales_month")
-        .agg(F.count(F.lit(1)).alias("leaders"), F.sum("incentive").cast(TOTAL_MONEY).alias("incentive_paid"))
+        .agg(
+            F.count(F.lit(1)).alias("leaders"),
+            F.sum(reports.incentive()).cast(TOTAL_MONEY).alias("incentive_paid"),
+        )
     )
+    trend = reports.trend_from_totals(base.select("store_id", "sales_month", "total_sales"))
     return (
         base.join(leaders, ["store_id", "sales_month"], "left")
         .join(trend.select("store_id", "sales_month", "growth"), ["store_id", "sales_month"], "left")

@@ -4,14 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import customers, hierarchy, quality, reports, stores
-from tillwise.plans.star import (
-    clean_fact,
-    customer_mart_rows,
-    enriched_fact,
-    raw_sales,
-    team_mart_rows,
-)
+from tillwise.operators import customers, hierarchy, quality, stores
+from tillwise.plans.star import clean_fact, customer_mart_rows, enriched_fact, raw_sales
 from tillwise.schemas import DIMENSION_TABLES, SOURCE_TABLES
 from tillwise.sources import tables
 
@@ -42,10 +36,7 @@ def store_roster_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_month_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
-    team = team_mart_rows(spark, root)
-    return stores.store_month_scorecard(
-        enriched_fact(spark, root), reports.ranked_incentives(team), reports.store_monthly_trend(team)
-    )
+    return stores.store_month_scorecard(enriched_fact(spark, root))
 
 
 def approx_active_customers_job(spark: SparkSession, root: str) -> DataFrame:
