@@ -40,3 +40,17 @@ def test_same_seed_same_rows_whatever_the_partitioning(spark, small):
     c, _ = _generate(spark, small, 50, 43, 3)
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert sorted(map(tuple, a)) != sorted(map(tuple, c))
+
+
+def test_demo_catalogue_follows_its_rules(spark):
+    from decimal import Decimal
+
+    from tillwise.operators.generate import generate_products
+
+    rows = generate_products(spark, n=100, seed=42).collect()
+    assert [r.id for r in sorted(rows)] == list(range(1, 101))
+    assert all(r.name == f"Item_{r.id}" for r in rows)
+    assert all(Decimal("10.00") <= r.price <= Decimal("500.00") for r in rows)
+    assert {r.category for r in rows} == {"A", "B", "C"}
+    again = generate_products(spark.range(1).sparkSession, n=100, seed=42).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, again))

@@ -48,6 +48,31 @@ def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
     )
 
 
+# Categories of the demo catalogue, drawn uniformly.
+DEMO_CATEGORIES = ["A", "B", "C"]
+
+
+def generate_products(
+    spark: SparkSession,
+    n: int = 100,
+    seed: int = 42,
+    low: float = 10.0,
+    high: float = 500.0,
+) -> DataFrame:
+    """A demo catalogue: ids 1..n named ``Item_<id>``, a uniform price in
+    [low, high] to two places and a uniform category."""
+    ids = spark.range(1, n + 1).select(F.col("id").alias("id"))
+    categories = F.array(*[F.lit(c) for c in DEMO_CATEGORIES])
+    pick = (F.floor(uniform(seed, "category", F.col("id")) * len(DEMO_CATEGORIES)) + 1).cast("int")
+    price = F.round(F.lit(low) + uniform(seed, "price", F.col("id")) * F.lit(high - low), 2)
+    return ids.select(
+        "id",
+        F.format_string("Item_%d", F.col("id")).alias("name"),
+        price.cast(MONEY).alias("price"),
+        F.element_at(categories, pick).alias("category"),
+    )
+
+
 def generate_sales(
     spark: SparkSession,
     shoppers: DataFrame,

@@ -38,7 +38,7 @@ from tillwise.schemas import (
     SALES_TEAM_MART,
     names,
 )
-from tillwise.session import scratch_path
+from tillwise.session import scratch_path, work_dir
 from tillwise.sources import files, jdbc, tables
 
 # Lines landing at or after this instant (UTC) arrive after the first load.
@@ -228,6 +228,7 @@ def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_
     exactly once, and files already recorded are never loaded again.
     """
     target = target.rstrip("/")
+    work_dir(spark)
     loaded = _loaded(spark, target)
     landed = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     pending = landed if loaded is None else landed.join(loaded.select("source_file"), "source_file", "left_anti")
