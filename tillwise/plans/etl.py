@@ -31,6 +31,7 @@ from tillwise.operators.stores import store_roster
 from tillwise.plans.star import enriched_fact, write_customer_mart, write_sales_team_mart
 from tillwise.schemas import (
     CLEAN_SALES,
+    DIMENSION_TABLES,
     CUSTOMER_MONTHLY_SALES,
     ENRICHED_SALES,
     PRODUCTS,
@@ -77,8 +78,9 @@ def run_sales_etl(
     out = (out or scratch_path(spark, "sales_etl")).rstrip("/")
     raw = tables.read_raw_sales(spark, root)
     dims = _dims(spark, root)
-    tables.read_products(spark, root)
-    tables.read_product_staging(spark, root)
+    # Load every dimension in full first: an unreadable input fails the run here.
+    loaded = {name: tables.read_table(spark, root, name) for name in DIMENSION_TABLES}
+    quality.row_counts(loaded).collect()
     if check_keys:
         quality.assert_dimension_keys(
             quality.dimension_key_check(
