@@ -239,7 +239,13 @@ def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_
     if batch_files.isEmpty():
         return False
     batch = 0 if loaded is None else (loaded.agg(F.max("batch")).first()[0] + 1)
-    lines = raw.join(F.broadcast(batch_files.select("source_file")), "source_file", "left_semi")
+    first, last = batch_files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    # Lines are stored in landing order, so this range lets the scan skip row
+    # groups by their statistics; the file list then picks the batch exactly.
+    # A day of margin on each side absorbs any time-zone round trip.
+    margin = dt.timedelta(days=1)
+    in_range = raw.where((F.col("landed_at") >= F.lit(first - margin)) & (F.col("landed_at") <= F.lit(last + margin)))
+    lines = in_range.join(F.broadcast(batch_files.select("source_file")), "source_file", "left_semi")
     valid, rejected = cleaning.split_sales(lines.select(*names(RAW_SALES)))
     files.write_parquet(valid, f"{target}/{CLEAN_DIR}/batch={batch}")
     files.write_parquet(rejected, f"{target}/{REJECTED_DIR}/batch={batch}")
