@@ -9,6 +9,10 @@ from tillwise.operators import cleaning
 from tillwise.plans import star, star_sql
 
 
+# The raw field values below are made up for the tests, including the
+# deliberately malformed keys, dates and amounts.
+
+
 def _clean_one(spark, **changes):
     df = raw_sales(spark, [raw_line(**changes)])
     valid, rejected = cleaning.split_sales(df)

@@ -3,8 +3,10 @@ import glob
 import os
 
 from tests.oracle import assert_same_rows, duck
+from tillwise.operators import cleaning, marts
 from tillwise.plans import etl, etl_sql, star_sql
-from tillwise.sources import tables
+from tillwise.schemas import SALES_TEAM_MART
+from tillwise.sources import files, tables
 
 
 def test_two_runs_leave_the_same_outputs(spark, small, tmp_out):
@@ -27,20 +29,15 @@ def test_restatement_rewrites_only_touched_partitions(spark, small, tmp_out):
     con = duck(small)
     path = os.path.join(tmp_out, "team")
     cutoff = etl.LATE_CUTOFF
-    from tillwise.operators import cleaning, marts
-
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, small))
     early = clean.where(etl.landed_before(cutoff))
-    from tillwise.sources import files
-
     files.write_partitioned_parquet(marts.sales_team_mart(etl._enrich(spark, small, early)), path, marts.TEAM_MART_PARTITIONS)
     before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "*", "*.parquet"))}
     etl.refresh_mart_partitions(spark, small, clean, clean.where(~etl.landed_before(cutoff)), path)
     after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "*", "*.parquet"))}
     kept = [p for p in before if p in after and after[p] == before[p]]
     assert kept, "some partitions must keep their files"
-    assert_same_rows(files.read_partitioned_parquet(spark, path, __import__("tillwise.schemas", fromlist=["x"]).SALES_TEAM_MART),
-                     con, star_sql.SALES_TEAM_DATA_MART_SQL)
+    assert_same_rows(files.read_partitioned_parquet(spark, path, SALES_TEAM_MART), con, star_sql.SALES_TEAM_DATA_MART_SQL)
 
 
 def test_report_merge_equals_a_full_recompute(spark, small, tmp_out):
@@ -54,18 +51,12 @@ def test_incremental_load_resumes_without_losing_or_repeating_files(spark, small
     raw = tables.read_raw_sales(spark, small)
     assert etl.load_landed_files(spark, raw, tmp_out, files_per_batch=300, max_batches=2) == 2
     # A stopped batch: data written, files not yet recorded.
-    from pyspark.sql import functions as F
-
-    stray = raw.limit(5)
-    from tillwise.operators import cleaning
-
-    valid, _ = cleaning.split_sales(stray)
+    valid, _ = cleaning.split_sales(raw.limit(5))
     valid.write.mode("overwrite").parquet(os.path.join(tmp_out, "clean_sales", "batch=2"))
     etl.load_landed_files(spark, raw, tmp_out, files_per_batch=300)
     assert etl.load_landed_files(spark, raw, tmp_out, files_per_batch=300) == 0
     assert_same_rows(etl.loaded_clean_sales(spark, tmp_out), con, etl_sql.INCREMENTAL_SALES_LOAD_SQL)
     assert_same_rows(etl.loaded_rejected_sales(spark, tmp_out), con, star_sql.REJECTED_SALES_SQL)
-    assert F is not None
 
 
 def test_catalogue_merge_in_place_is_idempotent(spark, small, tmp_out):

@@ -53,6 +53,7 @@ def test_every_store_month_has_a_leader_and_totals_add_up(spark, small):
 
 
 def test_top_salespeople_keeps_boundary_ties(spark):
+    # Made-up sellers and totals for the test.
     rows = [(1, 1, "A", "a", "2024-01", Decimal("5.00")), (1, 2, "B", "b", "2024-01", Decimal("5.00")),
             (1, 3, "C", None, "2024-01", Decimal("9.00")), (1, 4, "D", "d", "2024-01", Decimal("1.00"))]
     mart = spark.createDataFrame(rows, "store_id long, sales_person_id long, sales_first_name string, "

@@ -77,12 +77,12 @@ def _trimmed(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, *[clean_text(c).alias(f"_t_{c}") for c in TEXT_FIELDS])
 
 
-def _t(name: str) -> Column:
+def _trimmed_col(name: str) -> Column:
     return F.col(f"_t_{name}")
 
 
 def _parsed_columns() -> list[Column]:
-    t = _t
+    t = _trimmed_col
     return [
         parse_bigint(t("customer_id")).alias("customer_id"),
         parse_bigint(t("store_id")).alias("store_id"),
