@@ -107,3 +107,19 @@ def test_ingest_unions_sources_by_name(spark):
 def test_cleaning_plan_stays_in_the_jvm(spark, small):
     plan = star.clean_sales_job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_landing_sources_in_several_formats_ingest_to_the_same_lines(spark, small, tmp_out):
+    from pyspark.sql import functions as F
+
+    from tests.oracle import rows_of_spark
+    from tillwise.sources import files
+    from tillwise.sources.landing import read_landing
+
+    raw = star.raw_sales(spark, small)
+    pos = raw.where(F.col("source_file").startswith("landing/pos/"))
+    erp = raw.where(~F.col("source_file").startswith("landing/pos/"))
+    files.write_csv(pos, f"{tmp_out}/pos")
+    erp.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{tmp_out}/erp")
+    ingested = cleaning.ingest_sales(read_landing(spark, f"{tmp_out}/pos", "csv"), read_landing(spark, f"{tmp_out}/erp", "json"))
+    assert rows_of_spark(ingested.drop("source_system")) == rows_of_spark(raw)

@@ -80,3 +80,9 @@ def test_late_cutoff_ignores_session_time_zone(spark):
         assert len(got) == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_outputs_are_queryable_with_sql_after_a_run(spark, small, tmp_out):
+    counts = {r.table_name: r.row_count for r in etl.run_sales_etl(spark, small, out=tmp_out).collect()}
+    got = spark.sql("SELECT count(*) AS n FROM sales_incentives WHERE incentive > 0").first().n
+    assert 0 < got <= counts["sales_incentives"]

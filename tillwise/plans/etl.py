@@ -67,13 +67,16 @@ def run_sales_etl(
     out: str | None = None,
     jdbc_target: dict | None = None,
     check_keys: bool = True,
+    register_views: bool = True,
 ) -> DataFrame:
     """Extract, clean, enrich, write the marts, compute and publish both reports.
 
     Outputs go below ``out`` under their own names.  The customer report is
     published to a database table when ``jdbc_target`` (``url``, ``table``,
     ``properties``) is given, and stored as Parquet beside the others in any
-    case.  Returns one (table_name, row_count) row per stored output.
+    case.  Each stored output is also registered as a temporary view under
+    its name, so it can be queried with ``spark.sql``.  Returns one
+    (table_name, row_count) row per stored output.
     """
     out = (out or scratch_path(spark, "sales_etl")).rstrip("/")
     raw = tables.read_raw_sales(spark, root)
@@ -118,6 +121,9 @@ def run_sales_etl(
     files.write_parquet(reports.sales_incentives(team_mart), paths["sales_incentives"])
 
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    if register_views:
+        for name, df in stored.items():
+            df.createOrReplaceTempView(name)
     return quality.row_counts(stored)
 
 
