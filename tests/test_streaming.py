@@ -71,3 +71,17 @@ def test_streamed_landing_audit_equals_batch_audit(spark, small, tmp_out):
         spark, small, tmp_out, lambda landing, out, ck: jobs.start_landing_audit(spark, landing, out, ck, 1)
     )
     assert_same_rows(jobs.landing_audit(spark, out), con, analytics_sql.LANDING_FILE_AUDIT_SQL)
+
+
+def test_state_merge_upserts_by_key_with_null_keys_and_replays(spark, tmp_out):
+    from tillwise.streaming.sinks import merge_into_state, read_state
+
+    schema = "k1 long, k2 string, v long"
+    path = os.path.join(tmp_out, "state")
+    first = spark.createDataFrame([(1, "a", 10), (2, None, 20), (3, "c", 30)], schema)
+    merge_into_state(first, path, ["k1", "k2"], "k1")
+    second = spark.createDataFrame([(2, None, 21), (4, None, 40)], schema)
+    merge_into_state(second, path, ["k1", "k2"], "k1")
+    merge_into_state(second, path, ["k1", "k2"], "k1")
+    got = sorted(tuple(r) for r in read_state(spark, path, ["k1", "k2", "v"]).collect())
+    assert got == [(1, "a", 10), (2, None, 21), (3, "c", 30), (4, None, 40)]

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.parsing import month_label
 from tillwise.operators import cleaning, quality, reports, star
 from tillwise.schemas import CLEAN_SALES, RAW_SALES, SUM_MONEY, names
-from tillwise.streaming.sinks import latest_rows, read_appended, read_batches, write_batch
+from tillwise.streaming.sinks import merge_into_state, read_appended, read_batches, read_state, write_batch
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -89,9 +89,15 @@ def streamed_rejected_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- running aggregates ------------------------------------------------------------
 
 
-def _upsert_handler(path: str):
+def _upsert_handler(path: str, keys: list[str], partition: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
+        # The merge reads the changed rows several times; keep them so the
+        # stateful aggregation of this batch runs once.
+        changed = batch.persist()
+        try:
+            merge_into_state(changed, path, keys, partition)
+        finally:
+            changed.unpersist()
 
     return handle
 
@@ -101,14 +107,18 @@ def start_store_daily_sales(
 ) -> StreamingQuery:
     """Running line count and sales per store and day, late files included."""
     clean = cleaning.clean_sales(landing_stream(spark, landing_dir, max_files_per_trigger))
-    daily = clean.groupBy("store_id", "sales_date").agg(
+    daily = clean.groupBy("store_id", "sales_date", month_label("sales_date").alias("sales_month")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
     )
-    return _start(spark, daily, "store_daily_sales", checkpoint, _upsert_handler(out_dir), "update")
+    handler = _upsert_handler(out_dir, DAILY_KEYS + ["sales_month"], "sales_month")
+    return _start(spark, daily, "store_daily_sales", checkpoint, handler, "update")
+
+
+DAILY_KEYS = ["store_id", "sales_date"]
 
 
 def store_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(spark, out_dir, ["store_id", "sales_date"], ["line_count", "total_sales"])
+    return read_state(spark, out_dir, DAILY_KEYS + ["line_count", "total_sales"])
 
 
 def _enriched_stream(
@@ -142,17 +152,15 @@ def start_incentive_leaders(
         "sales_first_name",
         "sales_last_name",
     ).agg(F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"))
-    return _start(spark, totals, "incentive_leaders", checkpoint, _upsert_handler(out_dir), "update")
+    return _start(spark, totals, "incentive_leaders", checkpoint, _upsert_handler(out_dir, LEADER_KEYS, "sales_month"), "update")
+
+
+LEADER_KEYS = ["store_id", "sales_person_id", "sales_month", "sales_first_name", "sales_last_name"]
 
 
 def incentive_leaders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The incentive report over the newest seller-month totals."""
-    totals = latest_rows(
-        spark,
-        out_dir,
-        ["store_id", "sales_person_id", "sales_month", "sales_first_name", "sales_last_name"],
-        ["total_sales"],
-    )
+    """The incentive report over the current seller-month totals."""
+    totals = read_state(spark, out_dir, LEADER_KEYS + ["total_sales"])
     return reports.incentives_from_totals(totals).drop("sales_rank")
 
 
@@ -176,17 +184,24 @@ def start_customer_monthly_sales(
         "customer_last_name",
         "phone_number",
     ).agg(F.sum("total_cost").alias("address_sales"))
-    return _start(spark, by_address, "customer_monthly_sales", checkpoint, _upsert_handler(out_dir), "update")
+    return _start(
+        spark, by_address, "customer_monthly_sales", checkpoint, _upsert_handler(out_dir, ADDRESS_KEYS, "sales_date_month"), "update"
+    )
+
+
+ADDRESS_KEYS = [
+    "customer_id",
+    "store_address",
+    "sales_date_month",
+    "customer_first_name",
+    "customer_last_name",
+    "phone_number",
+]
 
 
 def customer_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The customer monthly report over the newest per-address subtotals."""
-    subtotals = latest_rows(
-        spark,
-        out_dir,
-        ["customer_id", "store_address", "sales_date_month", "customer_first_name", "customer_last_name", "phone_number"],
-        ["address_sales"],
-    )
+    """The customer monthly report over the current per-address subtotals."""
+    subtotals = read_state(spark, out_dir, ADDRESS_KEYS + ["address_sales"])
     return reports.customer_monthly_from_address_sales(subtotals)
 
 
