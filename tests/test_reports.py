@@ -84,6 +84,8 @@ def test_reports_match_reference_sql(spark, odd):
         (jobs.store_monthly_trend_job, star_sql.STORE_MONTHLY_TREND_SQL),
         (jobs.sales_team_growth_job, star_sql.SALES_TEAM_GROWTH_SQL),
         (jobs.business_summary_job, star_sql.BUSINESS_SUMMARY_SQL),
+        (jobs.seller_incentive_history_job, star_sql.SELLER_INCENTIVE_HISTORY_SQL),
+        (jobs.store_daily_rollup_job, star_sql.STORE_DAILY_ROLLUP_SQL),
     ]:
         assert_same_rows(job(spark, odd), con, sql)
 

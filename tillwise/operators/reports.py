@@ -229,3 +229,41 @@ def business_summary(incentives: DataFrame) -> DataFrame:
         F.sum("total_sales").cast(TOTAL_MONEY).alias("total_sales"),
         F.sum("incentive").cast(TOTAL_MONEY).alias("total_incentives"),
     )
+
+
+def seller_incentive_history(team_mart: DataFrame, rate: Decimal = INCENTIVE_RATE) -> DataFrame:
+    """Per seller over all stores: months led, incentives earned and sales.
+
+    ``months_led`` counts the (store, month) pairs where the seller ranked
+    first; sellers who never led show 0 and 0.00 with null first and last
+    months.
+    """
+    ranked = ranked_incentives(team_mart, rate)
+    leading = F.col("sales_rank") == 1
+    return ranked.groupBy("sales_person_id", "full_name").agg(
+        F.count_if(leading).alias("months_led"),
+        F.sum("incentive").cast(TOTAL_MONEY).alias("total_incentive"),
+        F.min(F.when(leading, F.col("sales_month"))).alias("first_month_led"),
+        F.max(F.when(leading, F.col("sales_month"))).alias("last_month_led"),
+        F.sum("total_sales").cast(TOTAL_MONEY).alias("total_sales"),
+    )
+
+
+def store_daily_rollup(team_mart: DataFrame) -> DataFrame:
+    """Daily sales per store with the month-to-date running total and line count."""
+    daily = team_mart.groupBy("store_id", "sales_month", "sales_date").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
+    )
+    to_date = (
+        Window.partitionBy("store_id", "sales_month")
+        .orderBy("sales_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return daily.select(
+        "store_id",
+        "sales_date",
+        "line_count",
+        "total_sales",
+        F.sum("line_count").over(to_date).alias("month_to_date_lines"),
+        F.sum("total_sales").over(to_date).cast(TOTAL_MONEY).alias("month_to_date_sales"),
+    )

@@ -141,3 +141,11 @@ def sales_team_growth_job(spark: SparkSession, root: str) -> DataFrame:
 
 def business_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.business_summary(sales_incentives_job(spark, root))
+
+
+def seller_incentive_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seller_incentive_history(team_mart_rows(spark, root))
+
+
+def store_daily_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_daily_rollup(team_mart_rows(spark, root))

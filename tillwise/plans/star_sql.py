@@ -265,3 +265,29 @@ SELECT CAST(sum(total_sales) AS DECIMAL(38,2)) AS total_sales,
        CAST(sum(incentive) AS DECIMAL(38,2)) AS total_incentives
 FROM incentives
 """
+
+SELLER_INCENTIVE_HISTORY_SQL = f"""
+WITH {INCENTIVES_CTE}
+SELECT sales_person_id, full_name,
+       count(*) FILTER (WHERE sales_rank = 1) AS months_led,
+       CAST(sum(incentive) AS DECIMAL(38,2)) AS total_incentive,
+       min(sales_month) FILTER (WHERE sales_rank = 1) AS first_month_led,
+       max(sales_month) FILTER (WHERE sales_rank = 1) AS last_month_led,
+       CAST(sum(total_sales) AS DECIMAL(38,2)) AS total_sales
+FROM incentives GROUP BY sales_person_id, full_name
+"""
+
+STORE_DAILY_ROLLUP_SQL = f"""
+WITH {ENRICHED_CTE},
+daily AS (
+  SELECT store_id, sales_month, sales_date, count(*) AS line_count,
+         CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_sales
+  FROM team_mart GROUP BY store_id, sales_month, sales_date
+)
+SELECT d.store_id, d.sales_date, d.line_count, d.total_sales,
+       (SELECT sum(o.line_count) FROM daily o WHERE o.store_id = d.store_id AND o.sales_month = d.sales_month
+          AND o.sales_date <= d.sales_date) AS month_to_date_lines,
+       CAST((SELECT sum(o.total_sales) FROM daily o WHERE o.store_id = d.store_id AND o.sales_month = d.sales_month
+          AND o.sales_date <= d.sales_date) AS DECIMAL(38,2)) AS month_to_date_sales
+FROM daily d
+"""
