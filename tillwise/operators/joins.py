@@ -25,23 +25,19 @@ def bounded_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_R
     return F.broadcast(dim) if small else dim
 
 
-# A key is hot when it holds at least this share of the sampled fact rows.
+# A key is hot when it holds at least this share of the fact's rows.
 HOT_KEY_SHARE = 0.01
-# Fraction of fact rows sampled to find hot keys.
-HOT_KEY_SAMPLE = 0.01
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
-    """Keys holding at least ``share`` of a sample of ``fact``.
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the fact's rows (nulls excluded).
 
-    At most ``1 / share`` keys qualify, so the result is small by
-    construction.  The sample only decides which rows take which join path;
-    no row is dropped, so a missed or spurious hot key costs time, not
-    correctness.
+    Counting per key is a partially aggregated shuffle of (key, count) pairs,
+    and at most ``1 / share`` keys qualify, so the result is small by
+    construction and safe to broadcast.
     """
-    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.agg(F.count(F.lit(1))).scalar()
+    counts = fact.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= F.lit(share) * total).select(key)
 
 
