@@ -1,9 +1,11 @@
 """Join helpers: broadcast a dimension only behind a checked size bound.
 
 A dimension is broadcast when a row count (cheap on a Parquet scan: it reads
-footers only) proves it small.  Beyond the bound the plain join is left to
-Spark, which shuffles both sides and lets adaptive execution split skewed
-partitions or switch to a broadcast once real sizes are known.
+footers only) proves it small.  Beyond the bound the join shuffles; keys that
+hold a large share of the fact can be routed around that shuffle through a
+broadcast of their few dimension rows (``join_splitting_hot_keys``), and
+adaptive execution still splits skewed partitions or switches to a broadcast
+once real sizes are known.
 """
 
 from __future__ import annotations

@@ -70,7 +70,8 @@ def sales_with_customer(
     customers = _customers(shoppers)
     lines = clean.select(*LINE_COLUMNS)
     small = bounded_broadcast(customers, max_broadcast_rows)
-    if small is not customers:
+    if small is not customers or lines.isStreaming:
+        # A stream joins each micro-batch to the static table as it stands.
         joined = lines.join(small, "customer_id", "inner")
     else:
         joined = join_splitting_hot_keys(lines, customers, "customer_id")
