@@ -240,13 +240,24 @@ def seller_incentive_history(team_mart: DataFrame, rate: Decimal = INCENTIVE_RAT
     """
     ranked = ranked_incentives(team_mart, rate)
     leading = F.col("sales_rank") == 1
-    return ranked.groupBy("sales_person_id", "full_name").agg(
+    # Months are compared as their first day (a fixed-width date) and shown as text.
+    led_month = F.when(leading, F.to_date(F.concat(F.col("sales_month"), F.lit("-01"))))
+    history = ranked.groupBy("sales_person_id", "full_name").agg(
         F.count_if(leading).alias("months_led"),
         F.sum("incentive").cast(TOTAL_MONEY).alias("total_incentive"),
-        F.min(F.when(leading, F.col("sales_month"))).alias("first_month_led"),
-        F.max(F.when(leading, F.col("sales_month"))).alias("last_month_led"),
+        F.min(led_month).alias("first_led"),
+        F.max(led_month).alias("last_led"),
         F.sum("total_sales").cast(TOTAL_MONEY).alias("total_sales"),
     )
+    return history.select(
+        "sales_person_id",
+        "full_name",
+        "months_led",
+        "total_incentive",
+        month_label("first_led").alias("first_month_led"),
+        month_label("last_led").alias("last_month_led"),
+        "total_sales",
+    )
 
 
 def store_daily_rollup(team_mart: DataFrame) -> DataFrame:
