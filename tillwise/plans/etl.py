@@ -282,7 +282,7 @@ def loaded_rejected_sales(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_sales_load(
-    spark: SparkSession, root: str, target: str | None = None, files_per_batch: int = 5000
+    spark: SparkSession, root: str, target: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Load every landed file into the clean fact in batches; return the fact."""
     work_dir_target = target or scratch_path(spark, "incremental_load")
