@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import broadcast_if_short, cut, row_key
+from tillwise.llm.common import broadcast_if_short, cut, let, row_key
 
 WORDS = 5
 #: Part of an item's windows that a document has to hold.
@@ -43,9 +43,13 @@ def marked_words(text: Column) -> Column:
 
 def template_windows(marked: Column) -> Column:
     """A hash of every run of five template words, in order; none for shorter texts."""
-    hashes = F.transform(F.split(F.regexp_replace(marked, r"([#%@])\S+", "$1"), " "), lambda word: F.xxhash64(word))
-    runs = F.transform(hashes, lambda first, i: F.xxhash64(first, *(F.get(hashes, i + k) for k in range(1, WORDS))))
-    return F.slice(runs, 1, F.greatest(F.size(runs) - (WORDS - 1), F.lit(0)))
+    template = F.split(F.regexp_replace(marked, r"([#%@])\S+", "$1"), " ")
+
+    def runs(hashes: Column) -> Column:
+        every = F.transform(hashes, lambda first, i: F.xxhash64(first, *(F.get(hashes, i + k) for k in range(1, WORDS))))
+        return F.slice(every, 1, F.greatest(F.size(hashes) - (WORDS - 1), F.lit(0)))
+
+    return let(F.transform(template, lambda word: F.xxhash64(word)), runs)
 
 
 def _with_values(texts: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def broadcast_if_short(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SHORT_ROWS else df
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, computed once even where ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's content; equal rows share it."""
     return F.xxhash64(*(F.col(c) for c in columns))

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import row_key
+from tillwise.llm.common import let, row_key
 
 #: Phrases and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -56,15 +56,17 @@ def spaced_words(text: Column) -> Column:
 def _places(spaced: Column, phrase: str) -> Column:
     """Where the phrase's words stand one after another, as word numbers from 0."""
     wanted = phrase.split()
-    words = F.split(F.trim(spaced), " ")
 
-    def here(i: Column) -> Column:
-        same = F.lit(True)
-        for k, word in enumerate(wanted):
-            same = same & F.get(words, i + k).eqNullSafe(F.lit(word))
-        return same
+    def starts(words: Column) -> Column:
+        def here(i: Column) -> Column:
+            same = F.get(words, i) == wanted[0]
+            for k, word in enumerate(wanted[1:], 1):
+                same = same & F.get(words, i + k).eqNullSafe(F.lit(word))
+            return same
 
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
+        return F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
+
+    places = let(F.split(F.trim(spaced), " "), starts)
     return F.when(F.contains(spaced, F.lit(f" {phrase} ")), places).otherwise(F.array().cast("array<int>"))
 
 
