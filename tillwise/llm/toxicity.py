@@ -5,9 +5,12 @@ one, under a Dirichlet prior; a word that training has not seen takes the score
 of its longest known beginning.  Other words cost a little.  One linear scan finds
 every passage whose score can't be raised by extending or shortening it.
 
-Extreme-value statistics turn the best passage's score and the length of the text
-into the chance that clean text reaches it; a logistic curve fitted on the training
-rows maps that to a probability.
+Extreme-value statistics turn a passage's score and the length of the text into the
+chance that clean text reaches it.  The surprise of all passages adds up, and a
+logistic curve fitted on the training rows maps the sum to a probability.
+
+A word counts once per document, and near copies count once in training, so that
+neither repetition looks like evidence.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import cut
+from tillwise.llm.near_duplicates import shingle_set
 
 #: Labelled rows that training reads at most, chosen by a hash of their doc_id.
 TRAINING_ROWS = 20_000
@@ -53,15 +57,10 @@ class ToxicityModel:
                 return self.log_odds[unit] - COST
         return -COST
 
-    def surprise(self, score: float, tokens: int) -> float:
-        """Minus the logarithm of the chance that clean text of this length has such a passage."""
-        if score <= 0:
-            return 0.0
-        expected = self.rate * tokens * math.exp(-score)
-        return -math.log(-math.expm1(-expected)) if expected > 1e-300 else 690.0
-
-    def probability(self, surprise: float) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * surprise + self.offset))))
+    def surprise(self, scores: list[float], tokens: int) -> float:
+        """Minus the logarithm of the chance that clean text of this length has such passages."""
+        expected = [self.rate * tokens * math.exp(-score) for score in scores]
+        return sum(-math.log(max(-math.expm1(-e), 1e-300)) for e in expected)
 
 
 def _units(word: str) -> list[str]:
@@ -91,6 +90,14 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, after - before) for start, end, before, after in found]
 
 
+def _with_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the smallest and the largest shingle hash, of which near copies share at least one."""
+    for batch in batches:
+        sets = [shingle_set(text, 5).view(np.int64) for text in batch["text"].to_pylist()]
+        ends = {name: pa.array([int(x[at]) if len(x) else 0 for x in sets], pa.int64()) for name, at in (("low", 0), ("high", -1))}
+        yield pa.RecordBatch.from_pydict({"text": batch["text"], "toxic": batch["toxic"]} | ends)
+
+
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training rows per unit, by label; one row per unit and task."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -116,30 +123,34 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(shared):
-    """Token count, best score and all passages of every text."""
+    """Token count and all passages of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value  # a worker keeps it between tasks, and the known tokens with it
         model, known = kept["model"], kept.setdefault("known", {})
         for batch in batches:
-            sizes, best, passages = [], [], []
+            sizes, passages = [], []
             for text in batch["__text"].to_pylist():
                 tokens = (text or "").split()
                 for token in {t for t in tokens if t not in known}:
                     known[token] = score_token(model, token)
                 scores = np.fromiter(map(known.__getitem__, tokens), float, len(tokens))
+                seen: set[str] = set()
+                for at in np.flatnonzero(scores > 0).tolist():
+                    word = tokens[at].strip(EDGES).lower()
+                    if word in seen:
+                        scores[at] = -COST
+                    seen.add(word)
                 if len(known) > 1_000_000:
                     known.clear()
                 found = maximal_segments(scores)
                 sizes.append(len(tokens))
-                best.append(max((s for *_, s in found), default=0.0))
                 passages.append([{"start": a, "end": b, "score": s, "text": " ".join(tokens[a:b])} for a, b, s in found])
             rest = {c: batch[c] for c in batch.schema.names if c != "__text"}
             yield pa.RecordBatch.from_pydict(
                 rest
                 | {
                     "__tokens": pa.array(sizes, pa.int64()),
-                    "__best": pa.array(best, pa.float64()),
                     "__passages": pa.array(passages, _PASSAGES),
                 }
             )
@@ -156,11 +167,11 @@ def score_token(model: dict, token: str) -> float:
 
 
 def _scan(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` without ``text``, with its token count, best score and passages."""
+    """``docs`` without ``text``, with its token count and passages."""
     shared = docs.sparkSession.sparkContext.broadcast({"model": vars(model)})
     rest = docs.drop("text")
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
-    schema += ["__tokens long", "__best double", f"__passages {_PASSAGES_SQL}"]
+    schema += ["__tokens long", f"__passages {_PASSAGES_SQL}"]
     return docs.select(*rest.columns, docs["text"].alias("__text")).mapInArrow(_passages(shared), ", ".join(schema))
 
 
@@ -172,7 +183,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = cut(sample.mapInArrow(_with_ends, "text string, toxic int, low long, high long"))
+    sample = cut(sample.dropDuplicates(["low"]).dropDuplicates(["high"]).select("text", "toxic"))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({})
@@ -186,10 +199,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
 
 def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
-    rows = scanned.select("toxic", "__tokens", "__best", F.size("__passages").alias("n")).collect()
+    rows = scanned.select("toxic", "__tokens", F.col("__passages.score").alias("scores")).collect()
     clean = [r for r in rows if not r.toxic]
-    model.rate = (sum(r.n for r in clean) + 0.5) / (sum(r["__tokens"] for r in clean) + 1)
-    x = np.array([[model.surprise(r["__best"], r["__tokens"]), 1.0] for r in rows])
+    model.rate = (sum(len(r.scores) for r in clean) + 0.5) / (sum(r["__tokens"] for r in clean) + 1)
+    x = np.array([[model.surprise(r.scores, r["__tokens"]), 1.0] for r in rows])
     y = np.array([r.toxic for r in rows], float)
     weights = np.zeros(2)
     for _ in range(25):  # Newton steps of a logistic regression with a small ridge
@@ -209,7 +222,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     has no passages and the lowest score.
     """
     scanned = _scan(docs.drop("toxicity", "passages"), model)
-    expected = F.lit(model.rate) * F.col("__tokens") * F.exp(-F.col("__best"))
-    surprise = F.when(F.col("__best") <= 0, 0.0).otherwise(-F.log(F.greatest(-F.expm1(-expected), F.lit(1e-300))))
+    chance = lambda p: -F.expm1(-F.lit(model.rate) * F.col("__tokens") * F.exp(-p["score"]))
+    surprise = F.aggregate("__passages", F.lit(0.0), lambda total, p: total - F.log(F.greatest(chance(p), F.lit(1e-300))))
     score = 1 / (1 + F.exp(-(F.lit(model.slope) * surprise + F.lit(model.offset))))
-    return scanned.select("*", score.alias("toxicity"), F.col("__passages").alias("passages")).drop("__tokens", "__best", "__passages")
+    return scanned.select("*", score.alias("toxicity"), F.col("__passages").alias("passages")).drop("__tokens", "__passages")
