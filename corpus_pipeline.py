@@ -24,8 +24,8 @@ TOXIC = 0.7
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on all labels, doesn't reject."""
     model = train(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs.withColumn("__text", docs["text"]), model)
-    return scored.where(scored["toxicity"] < TOXIC).withColumnRenamed("__text", "text").select(*docs.columns)
+    scored = score_toxicity(docs.withColumn("__kept_text", docs["text"]), model)
+    return scored.where(scored["toxicity"] < TOXIC).withColumnRenamed("__kept_text", "text").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
