@@ -105,7 +105,7 @@ def test_ingest_unions_sources_by_name(spark):
 
 
 def test_cleaning_plan_stays_in_the_jvm(spark, small):
-    plan = star.clean_sales_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = star.clean_fact(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

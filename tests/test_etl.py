@@ -1,11 +1,18 @@
 import datetime as dt
 import glob
 import os
+from functools import reduce
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tests.builders import golden_raw_sales
 from tests.oracle import assert_same_rows, duck
 from tillwise.operators import cleaning, marts
-from tillwise.plans import etl, etl_sql, star_sql
-from tillwise.schemas import SALES_TEAM_MART
+from tillwise.plans import analytics, etl, etl_sql, star_sql
+from tillwise.schemas import RAW_SALES, SALES_TEAM_MART, SOURCE_TABLES
 from tillwise.sources import files, tables
 
 
@@ -86,3 +93,31 @@ def test_outputs_are_queryable_with_sql_after_a_run(spark, small, tmp_out):
     counts = {r.table_name: r.row_count for r in etl.run_sales_etl(spark, small, out=tmp_out).collect()}
     got = spark.sql("SELECT count(*) AS n FROM sales_incentives WHERE incentive > 0").first().n
     assert 0 < got <= counts["sales_incentives"]
+
+
+def test_a_file_that_lands_in_two_parts_loses_no_line(spark, tmp_out):
+    """Made-up landing: every file arrives half now, half five days later."""
+    raw = golden_raw_sales(spark).drop("source_file", "landed_at")
+    parts = [
+        raw.withColumns({"source_file": F.lit(f"file{k}"), "landed_at": F.lit(dt.datetime(2024, 1, 1 + k + later))})
+        for k in range(2)
+        for later in (0, 5)
+    ]
+    landed = reduce(DataFrame.unionByName, parts).select(*RAW_SALES.names)
+    etl.load_landed_files(spark, landed, tmp_out, files_per_batch=1)
+    loaded = etl.loaded_clean_sales(spark, tmp_out).count() + etl.loaded_rejected_sales(spark, tmp_out).count()
+    assert loaded == landed.count() > 0
+
+
+@pytest.mark.parametrize("fault", ["type", "column", "table"])
+def test_unreadable_dimensions_fail(spark, small, tmp_out, fault):
+    for name in SOURCE_TABLES:
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(tmp_out, f"{name}.parquet"))
+    products = spark.read.parquet(os.path.join(small, "products.parquet"))
+    os.unlink(os.path.join(tmp_out, "products.parquet"))
+    if fault != "table":
+        broken = products.withColumn("price", F.col("price").cast("string")) if fault == "type" else products.drop("price")
+        broken.write.parquet(os.path.join(tmp_out, "products.parquet"))
+    for job in (analytics.load_dimensions_job, etl.run_sales_etl):
+        with pytest.raises((ValueError, AnalysisException)):
+            job(spark, tmp_out).collect()

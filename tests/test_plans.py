@@ -1,5 +1,6 @@
 import pytest
 
+from tillwise.operators import reports
 from tillwise.plans import analytics, star
 
 # Lazy jobs whose plans are checked; jobs that write files or train a model
@@ -51,6 +52,7 @@ def test_plans_stay_in_the_jvm_without_pair_joins_or_sorting_aggregates(spark, s
 
 
 def test_report_scans_read_only_needed_columns(spark, small):
-    plan = star.sales_incentives_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    report = reports.sales_incentives(star.team_mart_rows(spark, small))
+    plan = report._jdf.queryExecution().executedPlan().toString()
     sales_scan = [line for line in plan.split("\n") if "ReadSchema: struct<customer_id:string" in line]
     assert sales_scan and all("bill_no" not in line and "source_file" not in line for line in sales_scan)

@@ -5,6 +5,7 @@ from tests.oracle import assert_same_rows, duck
 from tillwise.operators import cleaning, marts, reports, star
 from tillwise.plans import star as jobs
 from tillwise.plans import star_sql
+from tillwise.sources import tables
 
 
 def _marts(spark):
@@ -110,10 +111,8 @@ def test_star_join_broadcasts_small_dimensions_and_has_no_cartesian_product(spar
 
 
 def test_large_dimension_falls_back_to_a_shuffle_join(spark, small):
-    from tillwise.sources import tables
-
     clean = jobs.clean_fact(spark, small)
-    joined = star.sales_with_customer(clean, tables.read_shoppers(spark, small), max_broadcast_rows=10)
+    joined = star.sales_with_customer(clean, tables.read_shoppers(spark, small))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = joined._jdf.queryExecution().sparkPlan().toString()
@@ -122,14 +121,12 @@ def test_large_dimension_falls_back_to_a_shuffle_join(spark, small):
     assert "SortMergeJoin" in plan
 
 
-def test_hot_customer_split_join_equals_plain_join(spark, odd):
-    from tillwise.operators.joins import hot_keys
-    from tillwise.sources import tables
-
-    clean = jobs.clean_fact(spark, odd)
-    shoppers = tables.read_shoppers(spark, odd)
-    hot = [r.customer_id for r in hot_keys(clean, "customer_id").collect()]
-    assert 100000 in hot
-    split = star.sales_with_customer(clean, shoppers, max_broadcast_rows=10)
-    con = duck(odd)
-    assert_same_rows(split, con, star_sql.SALES_WITH_CUSTOMER_SQL)
+def test_shuffled_star_join_scans_the_fact_once_and_equals_sql(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = star.sales_with_customer(jobs.clean_fact(spark, odd), tables.read_shoppers(spark, odd))
+        plan = joined._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("pos_sales.parquet") == 1
+        assert_same_rows(joined, duck(odd), star_sql.SALES_WITH_CUSTOMER_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

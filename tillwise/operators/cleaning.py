@@ -112,17 +112,22 @@ def _reason(customer: Column, store: Column, seller: Column, date: Column, total
     )
 
 
+CHECKED_FIELDS = ["customer_id", "store_id", "sales_person_id", "sales_date", "total_cost"]
+
+
 def classify_sales(raw: DataFrame) -> DataFrame:
     """Raw columns, their parsed values (``_p_`` prefix) and the reject reason.
 
     Rows with a null reason are valid.  Both outputs of cleaning are
     projections of this one frame.
     """
-    parsed = _trimmed(raw).select(
-        *RAW_COLUMNS, *[col.alias(f"_p_{name}") for col, name in zip(_parsed_columns(), TEXT_FIELDS)]
-    )
-    filled = _filled_total(F.col("_p_price"), F.col("_p_quantity"), F.col("_p_total_cost"))
-    staged = parsed.withColumn("_p_total_cost", filled)
+    parsed = dict(zip(TEXT_FIELDS, _parsed_columns(), strict=True))
+    parsed["total_cost"] = _filled_total(parsed["price"], parsed["quantity"], parsed["total_cost"])
+    named = {name: col.alias(f"_p_{name}") for name, col in parsed.items()}
+    # Filters on the outcome stay above this one-row array, so the checked fields
+    # are parsed once and not again inside the filter.
+    checked = F.inline(F.array(F.struct(*(named.pop(name) for name in CHECKED_FIELDS))))
+    staged = _trimmed(raw).select(*RAW_COLUMNS, *named.values(), checked)
     reason = _reason(
         F.col("_p_customer_id"),
         F.col("_p_store_id"),

@@ -82,9 +82,10 @@ def infrequent_buyers(
     days = customer_mart.select("customer_id", "sales_date").distinct()
     if as_of is None:
         as_of_col: Column = days.agg(F.max("sales_date")).scalar()
+        upto = days  # nothing is later than the latest sale
     else:
         as_of_col = F.lit(as_of).cast("date")
-    upto = days.where(F.col("sales_date") <= as_of_col)
+        upto = days.where(F.col("sales_date") <= as_of_col)
     in_window = F.col("sales_date") > F.date_sub(as_of_col, lookback_days)
     per_customer = upto.groupBy("customer_id").agg(
         F.count_if(in_window).alias("visits"),

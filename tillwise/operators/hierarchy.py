@@ -39,7 +39,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def seller_reporting_chain(sales_team: DataFrame, max_rounds: int = 64) -> DataFrame:
+def seller_reporting_chain(sales_team: DataFrame) -> DataFrame:
     """Each member's top-level manager and the number of links to reach them."""
     links = _links(sales_team)
     state = _cut(
@@ -52,7 +52,7 @@ def seller_reporting_chain(sales_team: DataFrame, max_rounds: int = 64) -> DataF
         )
     )
     done = state.where(F.col("top").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         target = state.select(
             F.col("id").alias("_tid"),
             F.col("ptr").alias("_tptr"),
@@ -79,7 +79,7 @@ def seller_reporting_chain(sales_team: DataFrame, max_rounds: int = 64) -> DataF
     return state.select("id", F.col("top").alias("top_manager_id"), F.col("depth").cast("int").alias("depth"))
 
 
-def reporting_closure(sales_team: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reporting_closure(sales_team: DataFrame) -> DataFrame:
     """(member, ancestor) pairs: every member reached by following manager links.
 
     A walk ends at a missing or unknown manager or when it would revisit a
@@ -91,9 +91,7 @@ def reporting_closure(sales_team: DataFrame, max_rounds: int = 10_000) -> DataFr
         links.where(F.col("next") != F.col("id")).select(F.col("id").alias("member"), F.col("next").alias("ancestor"))
     )
     closure = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         advanced = frontier.join(step, frontier.ancestor == step._from).select(
             "member", F.col("_to").alias("ancestor")
         )

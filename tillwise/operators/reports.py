@@ -183,16 +183,16 @@ def store_monthly_trend(team_mart: DataFrame) -> DataFrame:
     return trend_from_totals(totals)
 
 
+def _last_month(value: str, *keys: str) -> Column:
+    """``value`` of the row before, if that is the calendar month before; gaps give null."""
+    months = Window.partitionBy(*keys).orderBy("sales_month")
+    follows = F.lag("sales_month").over(months) == previous_month_label("sales_month")
+    return F.when(follows, F.lag(value).over(months))
+
+
 def trend_from_totals(totals: DataFrame) -> DataFrame:
     """Store-month totals compared with the same store's previous calendar month."""
-    previous = totals.select(
-        "store_id",
-        F.col("sales_month").alias("previous_month"),
-        F.col("total_sales").alias("previous_sales"),
-    )
-    joined = totals.withColumn("previous_month", previous_month_label("sales_month")).join(
-        previous, ["store_id", "previous_month"], "left"
-    )
+    joined = totals.withColumn("previous_sales", _last_month("total_sales", "store_id"))
     growth = F.when(
         F.col("previous_sales") != 0,
         (F.col("total_sales").cast("double") - F.col("previous_sales").cast("double"))
@@ -211,12 +211,8 @@ def sales_team_growth(team_mart: DataFrame) -> DataFrame:
     monthly = monthly.withColumn(
         "sales_per_seller", F.col("total_sales").cast("double") / F.col("active_sellers").cast("double")
     )
-    previous = monthly.select(
-        F.col("sales_month").alias("previous_month"), F.col("sales_per_seller").alias("previous")
-    )
-    joined = monthly.withColumn("previous_month", previous_month_label("sales_month")).join(
-        previous, "previous_month", "left"
-    )
+    # One row per month is left, so a single window over all of them stays small.
+    joined = monthly.withColumn("previous", _last_month("sales_per_seller"))
     growth = F.when(
         F.col("previous") != 0, (F.col("sales_per_seller") - F.col("previous")) / F.col("previous")
     )

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_splitting_hot_keys
 from tillwise.schemas import ENRICHED_SALES, names
 
 LINE_COLUMNS = ["customer_id", "store_id", "sales_date", "sales_person_id", "total_cost"]
@@ -58,40 +57,24 @@ def _sellers(sales_team: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_customer(
-    clean: DataFrame, shoppers: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def sales_with_customer(clean: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Clean lines joined to their customer; lines with an unknown customer drop out.
 
-    A small customer table is broadcast.  A large one is joined by shuffle,
-    with hot accounts (such as a walk-in customer holding a large share of
-    all lines) routed through a broadcast of their few dimension rows.
+    Spark broadcasts a customer table that is small in bytes.  A larger one is
+    shuffled, and adaptive execution splits the partition of an account, such as
+    a walk-in customer, that holds a large share of all lines.
     """
-    customers = _customers(shoppers)
-    lines = clean.select(*LINE_COLUMNS)
-    small = bounded_broadcast(customers, max_broadcast_rows)
-    if small is not customers or lines.isStreaming:
-        # A stream joins each micro-batch to the static table as it stands.
-        joined = lines.join(small, "customer_id", "inner")
-    else:
-        joined = join_splitting_hot_keys(lines, customers, "customer_id")
-    return joined.select(*SALES_WITH_CUSTOMER)
-
-
-def sales_with_store(
-    with_customer: DataFrame, shops: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+    return clean.select(*LINE_COLUMNS).join(_customers(shoppers), "customer_id").select(*SALES_WITH_CUSTOMER)
+
+
+def sales_with_store(with_customer: DataFrame, shops: DataFrame) -> DataFrame:
     """Customer-matched lines extended with their store's address and manager."""
-    stores = bounded_broadcast(_stores(shops), max_broadcast_rows)
-    return with_customer.join(stores, "store_id", "inner").select(*SALES_WITH_STORE)
+    return with_customer.join(_stores(shops), "store_id").select(*SALES_WITH_STORE)
 
 
-def enriched_from_store_lines(
-    with_store: DataFrame, sales_team: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def enriched_from_store_lines(with_store: DataFrame, sales_team: DataFrame) -> DataFrame:
     """Store-matched lines completed with their seller: the 18-column enriched fact."""
-    sellers = bounded_broadcast(_sellers(sales_team), max_broadcast_rows)
-    joined = with_store.join(sellers, "sales_person_id", "inner")
+    joined = with_store.join(_sellers(sales_team), "sales_person_id")
     return joined.select(
         "customer_id",
         "store_id",
@@ -114,14 +97,6 @@ def enriched_from_store_lines(
     )
 
 
-def enrich_sales(
-    clean: DataFrame,
-    shoppers: DataFrame,
-    shops: DataFrame,
-    sales_team: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def enrich_sales(clean: DataFrame, shoppers: DataFrame, shops: DataFrame, sales_team: DataFrame) -> DataFrame:
     """The enriched sales fact: each clean line with its customer, store and seller."""
-    with_customer = sales_with_customer(clean, shoppers, max_broadcast_rows)
-    with_store = sales_with_store(with_customer, shops, max_broadcast_rows)
-    return enriched_from_store_lines(with_store, sales_team, max_broadcast_rows)
+    return enriched_from_store_lines(sales_with_store(sales_with_customer(clean, shoppers), shops), sales_team)

@@ -88,7 +88,7 @@ def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     """Read every dimension by name with its declared schema and count its rows."""
-    return quality.row_counts({name: tables.read_table(spark, root, name) for name in DIMENSION_TABLES})
+    return quality.full_read_counts({name: tables.read_table(spark, root, name) for name in DIMENSION_TABLES})
 
 
 def landing_file_audit_job(spark: SparkSession, root: str) -> DataFrame:

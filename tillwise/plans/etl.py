@@ -83,7 +83,7 @@ def run_sales_etl(
     dims = _dims(spark, root)
     # Load every dimension in full first: an unreadable input fails the run here.
     loaded = {name: tables.read_table(spark, root, name) for name in DIMENSION_TABLES}
-    quality.row_counts(loaded).collect()
+    quality.full_read_counts(loaded).collect()
     if check_keys:
         quality.assert_dimension_keys(
             quality.dimension_key_check(
@@ -227,7 +227,16 @@ def _loaded(spark: SparkSession, target: str) -> DataFrame | None:
         raise
 
 
-def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int) -> bool:
+def landed_files(raw: DataFrame) -> DataFrame:
+    """Every landed file with its earliest and latest landing, listed once for a whole run."""
+    work_dir(raw.sparkSession)
+    times = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"))
+    return times.checkpoint(eager=True)
+
+
+def load_next_batch(
+    spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int, landed: DataFrame | None = None
+) -> bool:
     """Load the next ``files_per_batch`` pending files; False when none is pending.
 
     A batch writes its clean and quarantine rows into its own directory
@@ -238,14 +247,14 @@ def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_
     target = target.rstrip("/")
     work_dir(spark)
     loaded = _loaded(spark, target)
-    landed = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    landed = landed_files(raw) if landed is None else landed
     pending = landed if loaded is None else landed.join(loaded.select("source_file"), "source_file", "left_anti")
     batch_files = pending.orderBy("landed_at", "source_file").limit(files_per_batch)
     batch_files = batch_files.checkpoint(eager=True)
     if batch_files.isEmpty():
         return False
     batch = 0 if loaded is None else (loaded.agg(F.max("batch")).first()[0] + 1)
-    first, last = batch_files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    first, last = batch_files.agg(F.min("landed_at"), F.max("last_landed_at")).first()
     # Lines are stored in landing order, so this range lets the scan skip row
     # groups by their statistics; the file list then picks the batch exactly.
     # A day of margin on each side absorbs any time-zone round trip.
@@ -264,9 +273,9 @@ def load_landed_files(
     spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int = 5000, max_batches: int | None = None
 ) -> int:
     """Load pending files batch by batch; returns the number of batches loaded."""
-    done = 0
+    done, landed = 0, landed_files(raw)
     while max_batches is None or done < max_batches:
-        if not load_next_batch(spark, raw, target, files_per_batch):
+        if not load_next_batch(spark, raw, target, files_per_batch, landed):
             break
         done += 1
     return done
@@ -311,8 +320,7 @@ def merge_catalogue(spark: SparkSession, path: str, staging: DataFrame, buckets:
     current = spark.read.parquet(path)
     touched = staging.select(F.pmod(F.col("product_id"), F.lit(buckets)).alias("bucket")).distinct()
     affected = current.join(touched, "bucket", "left_semi").select(*catalog.CATALOGUE_COLUMNS)
-    changes = staging.join(touched, F.pmod(staging.product_id, F.lit(buckets)) == touched.bucket, "left_semi")
-    merged = catalog.merge_product_changes(affected, changes)
+    merged = catalog.merge_product_changes(affected, staging)
     staged = scratch_path(spark, "catalogue_merge")
     files.write_parquet(merged, staged)
     write_back = spark.read.parquet(staged).select(

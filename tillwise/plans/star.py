@@ -35,12 +35,19 @@ def team_mart_rows(spark: SparkSession, root: str) -> DataFrame:
     return marts.sales_team_mart(enriched_fact(spark, root))
 
 
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as the table ``name``, below the shared work folder by default, and read it back."""
+    path = path or scratch_path(df.sparkSession, name)
+    files.write_parquet(df, path)
+    return files.read_parquet(df.sparkSession, path, df.schema)
+
+
 # --- source-shaped jobs -------------------------------------------------------
 
 
-def ingest_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """All raw sale lines with their landing system; nothing trimmed or dropped."""
-    return cleaning.ingest_sales(raw_sales(spark, root))
+def ingest_sales_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store all raw sale lines with their landing system; nothing trimmed or dropped."""
+    return stored(cleaning.ingest_sales(raw_sales(spark, root)), "ingest_sales", path)
 
 
 def conform_sales_job(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +55,14 @@ def conform_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.conform_sales(raw_sales(spark, root))
 
 
-def clean_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """The clean sales fact."""
-    return clean_fact(spark, root)
+def clean_sales_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the clean sales fact."""
+    return stored(clean_fact(spark, root), "clean_sales", path)
 
 
-def rejected_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected raw lines with the first rule they failed."""
-    return cleaning.rejected_sales(raw_sales(spark, root))
+def rejected_sales_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store rejected raw lines with the first rule they failed."""
+    return stored(cleaning.rejected_sales(raw_sales(spark, root)), "rejected_sales", path)
 
 
 def preview_sales_job(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -123,8 +130,9 @@ def salesperson_rank_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.salesperson_rank(team_mart_rows(spark, root))
 
 
-def sales_incentives_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_incentives(team_mart_rows(spark, root))
+def sales_incentives_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the incentive report."""
+    return stored(reports.sales_incentives(team_mart_rows(spark, root)), "sales_incentives", path)
 
 
 def top_salespeople_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -140,7 +148,7 @@ def sales_team_growth_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.business_summary(sales_incentives_job(spark, root))
+    return reports.business_summary(reports.sales_incentives(team_mart_rows(spark, root)))
 
 
 def seller_incentive_history_job(spark: SparkSession, root: str) -> DataFrame:

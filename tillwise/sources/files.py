@@ -91,10 +91,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """Write one headed CSV data file with rows in ``order``.
 
-    A global sort range-partitions the rows across tasks; they are then
-    gathered into one ordered partition for the single output file.
+    The rows, a report's, are gathered in one partition and sorted there, so their
+    order doesn't depend on how partitions are put together.
     """
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 # A quoted empty field ("") is read as this private-use character and turned

@@ -14,10 +14,15 @@ from tillwise.session import table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one source table with its declared schema."""
+    """Scan one source table with its declared schema; other stored names or types raise ``ValueError``."""
     if name not in SOURCE_TABLES:
         raise KeyError(f"unknown source table {name!r}")
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(root, name))
+    declared, path = SOURCE_TABLES[name], table_path(root, name)
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in declared if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} lacks the declared columns {', '.join(wrong)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_raw_sales(spark: SparkSession, root: str) -> DataFrame:
