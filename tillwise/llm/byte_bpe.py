@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: They end where pieces end, so their tokens can be remembered.
 CHUNK = r"[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Chunks and token pairs that a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Above every rank.
 NEVER = 1 << 60
 

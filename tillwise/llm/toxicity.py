@@ -141,7 +141,7 @@ def _passages(shared):
                     if word in seen:
                         scores[at] = -COST
                     seen.add(word)
-                if len(known) > 1_000_000:
+                if len(known) > 250_000:
                     known.clear()
                 found = maximal_segments(scores)
                 sizes.append(len(tokens))
