@@ -1,11 +1,15 @@
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.builders import golden_dimensions, golden_raw_sales, money
 from tests.oracle import assert_same_rows, duck
 from tillwise.plans import analytics_sql, star_sql
 from tillwise.sources import tables
 from tillwise.streaming import jobs
+from tillwise.streaming.sinks import write_batch
 from tillwise.streaming.streaming_sql import STORE_DAILY_SALES_SQL
 
 
@@ -73,15 +77,36 @@ def test_streamed_landing_audit_equals_batch_audit(spark, small, tmp_out):
     assert_same_rows(jobs.landing_audit(spark, out), con, analytics_sql.LANDING_FILE_AUDIT_SQL)
 
 
-def test_state_merge_upserts_by_key_with_null_keys_and_replays(spark, tmp_out):
-    from tillwise.streaming.sinks import merge_into_state, read_state
+def test_batch_stopped_after_a_partial_write_is_replayed(spark, tmp_out, monkeypatch):
+    dims, raw = golden_dimensions(spark), golden_raw_sales(spark)
+    landing, out, checkpoint = f"{tmp_out}/landing", f"{tmp_out}/out", f"{tmp_out}/checkpoint"
 
-    schema = "k1 long, k2 string, v long"
-    path = os.path.join(tmp_out, "state")
-    first = spark.createDataFrame([(1, "a", 10), (2, None, 20), (3, "c", 30)], schema)
-    merge_into_state(first, path, ["k1", "k2"], "k1")
-    second = spark.createDataFrame([(2, None, 21), (4, None, 40)], schema)
-    merge_into_state(second, path, ["k1", "k2"], "k1")
-    merge_into_state(second, path, ["k1", "k2"], "k1")
-    got = sorted(tuple(r) for r in read_state(spark, path, ["k1", "k2", "v"]).collect())
-    assert got == [(1, "a", 10), (2, None, 21), (3, "c", 30), (4, None, 40)]
+    def drain():
+        jobs.run(jobs.start_incentive_leaders(spark, landing, *dims, out, checkpoint))
+
+    def stopped(df, batch_id, path):
+        write_batch(df.limit(1), batch_id, path)
+        raise RuntimeError("stopped midway")
+
+    raw.where("sales_person_id = '1'").coalesce(1).write.parquet(f"{landing}/first")
+    drain()
+    raw.where("not sales_person_id <=> '1'").coalesce(1).write.parquet(f"{landing}/second")
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_batch", stopped)
+        with pytest.raises(StreamingQueryException):
+            drain()
+    drain()
+    drain()
+
+    got = sorted(
+        (r.store_id, r.sales_person_id, r.sales_month, r.full_name, r.total_sales, r.incentive)
+        for r in jobs.incentive_leaders(spark, out).collect()
+    )
+    assert got == [
+        (10, 1, "2024-03", "Eva Kim", money("200.00"), money("2.00")),
+        (10, 1, "2024-04", "Eva Kim", money("50.00"), money("0.50")),
+        (10, 2, "2024-03", "Flo", money("200.00"), money("2.00")),
+        (20, 3, "2024-03", "Gus Orr", money("14.50"), money("0.15")),
+        (20, 3, "2024-06", "Gus Orr", money("-50.00"), money("-0.50")),
+        (20, 4, "2024-03", "Hal Poe", money("10.00"), money("0.00")),
+    ]

@@ -5,12 +5,9 @@ Files are taken oldest first, a bounded number per micro-batch, and every job
 keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off and reprocesses nothing twice.
 
-No job sets a watermark: late files (landing months after their sale dates)
-must still update their day, month or report row, so aggregation state is
-kept for every key.  The keys are coarse (store-day, seller-month,
-customer-address-month), which bounds the state by the calendar and the
-dimensions rather than by the number of lines.  State lives in RocksDB, off
-the JVM heap.
+The running reports keep no streaming state.  Each micro-batch adds up its own
+lines and stores the sums; a report adds up the sums of all batches.  Late files,
+landing months after their sale dates, therefore need no watermark.
 """
 
 from __future__ import annotations
@@ -22,9 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.parsing import month_label
 from tillwise.operators import cleaning, quality, reports, star
 from tillwise.schemas import CLEAN_SALES, RAW_SALES, SUM_MONEY, names
-from tillwise.streaming.sinks import merge_into_state, read_appended, read_batches, read_state, write_batch
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tillwise.streaming.sinks import read_appended, read_batches, write_batch
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,13 +30,9 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _start(
-    spark: SparkSession, df: DataFrame, name: str, checkpoint: str, handler, output_mode: str = "append"
-) -> StreamingQuery:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+def _start(df: DataFrame, name: str, checkpoint: str, handler) -> StreamingQuery:
     return (
         df.writeStream.queryName(name)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
@@ -75,7 +66,7 @@ def start_clean_sales(
         finally:
             classified.unpersist()
 
-    return _start(spark, landing_stream(spark, landing_dir, max_files_per_trigger), "clean_sales", checkpoint, handle)
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "clean_sales", checkpoint, handle)
 
 
 def streamed_clean_sales(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -86,51 +77,43 @@ def streamed_rejected_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_appended(spark, f"{out_dir.rstrip('/')}/rejected", cleaning.RAW_COLUMNS + [cleaning.REASON])
 
 
-# --- running aggregates ------------------------------------------------------------
-
+# --- running reports ---------------------------------------------------------------
 
-def _upsert_handler(path: str, keys: list[str], partition: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the changed rows several times; keep them so the
-        # stateful aggregation of this batch runs once.
-        changed = batch.persist()
-        try:
-            merge_into_state(changed, path, keys, partition)
-        finally:
-            changed.unpersist()
 
-    return handle
+def _added_up(spark: SparkSession, path: str, keys: list[str], *sums: str) -> DataFrame:
+    """The sums of all micro-batches below ``path``, one row per key."""
+    return read_batches(spark, path).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
 
 
 def start_store_daily_sales(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running line count and sales per store and day, late files included."""
-    clean = cleaning.clean_sales(landing_stream(spark, landing_dir, max_files_per_trigger))
-    daily = clean.groupBy("store_id", "sales_date", month_label("sales_date").alias("sales_month")).agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
-    )
-    handler = _upsert_handler(out_dir, DAILY_KEYS + ["sales_month"], "sales_month")
-    return _start(spark, daily, "store_daily_sales", checkpoint, handler, "update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        daily = cleaning.clean_sales(batch).groupBy(*DAILY_KEYS)
+        write_batch(daily.agg(F.count(F.lit(1)).alias("line_count"), F.sum("total_cost").alias("total_sales")), batch_id, out_dir)
+
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "store_daily_sales", checkpoint, handle)
 
 
 DAILY_KEYS = ["store_id", "sales_date"]
 
 
 def store_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_state(spark, out_dir, DAILY_KEYS + ["line_count", "total_sales"])
+    daily = _added_up(spark, out_dir, DAILY_KEYS, "line_count", "total_sales")
+    return daily.withColumn("total_sales", F.col("total_sales").cast(SUM_MONEY))
 
 
-def _enriched_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    shoppers: DataFrame,
-    shops: DataFrame,
-    sales_team: DataFrame,
-    max_files_per_trigger: int | None,
-) -> DataFrame:
-    clean = cleaning.clean_sales(landing_stream(spark, landing_dir, max_files_per_trigger))
-    return star.enrich_sales(clean, shoppers, shops, sales_team)
+def _enriched_months(batch: DataFrame, shoppers: DataFrame, shops: DataFrame, sales_team: DataFrame) -> DataFrame:
+    """A batch's spend per customer, store, seller and month, with their details.
+
+    Lines are added up before the join, so an account with a large share of them
+    has few rows left.  ``sales_date`` is the first of the month.
+    """
+    month = F.trunc("sales_date", "month").alias("sales_date")
+    sums = cleaning.clean_sales(batch).groupBy("customer_id", "store_id", "sales_person_id", month)
+    return star.enrich_sales(sums.agg(F.sum("total_cost").alias("total_cost")), shoppers, shops, sales_team)
 
 
 def start_incentive_leaders(
@@ -143,24 +126,22 @@ def start_incentive_leaders(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running seller-month totals; the report ranks the latest totals."""
-    enriched = _enriched_stream(spark, landing_dir, shoppers, shops, sales_team, max_files_per_trigger)
-    totals = enriched.groupBy(
-        "store_id",
-        "sales_person_id",
-        month_label("sales_date").alias("sales_month"),
-        "sales_first_name",
-        "sales_last_name",
-    ).agg(F.sum("total_cost").cast(SUM_MONEY).alias("total_sales"))
-    return _start(spark, totals, "incentive_leaders", checkpoint, _upsert_handler(out_dir, LEADER_KEYS, "sales_month"), "update")
+    """Running seller-month totals; the report ranks their sums."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        enriched = _enriched_months(batch, shoppers, shops, sales_team).withColumn("sales_month", month_label("sales_date"))
+        write_batch(enriched.groupBy(*LEADER_KEYS).agg(F.sum("total_cost").alias("total_sales")), batch_id, out_dir)
+
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "incentive_leaders", checkpoint, handle)
 
 
 LEADER_KEYS = ["store_id", "sales_person_id", "sales_month", "sales_first_name", "sales_last_name"]
 
 
 def incentive_leaders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The incentive report over the current seller-month totals."""
-    totals = read_state(spark, out_dir, LEADER_KEYS + ["total_sales"])
+    """The incentive report over all lines that have landed."""
+    totals = _added_up(spark, out_dir, LEADER_KEYS, "total_sales")
+    totals = totals.withColumn("total_sales", F.col("total_sales").cast(SUM_MONEY))
     return reports.incentives_from_totals(totals).drop("sales_rank")
 
 
@@ -175,18 +156,12 @@ def start_customer_monthly_sales(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running customer spend per store address and month."""
-    enriched = _enriched_stream(spark, landing_dir, shoppers, shops, sales_team, max_files_per_trigger)
-    by_address = enriched.groupBy(
-        "customer_id",
-        "store_address",
-        month_label("sales_date").alias("sales_date_month"),
-        "customer_first_name",
-        "customer_last_name",
-        "phone_number",
-    ).agg(F.sum("total_cost").alias("address_sales"))
-    return _start(
-        spark, by_address, "customer_monthly_sales", checkpoint, _upsert_handler(out_dir, ADDRESS_KEYS, "sales_date_month"), "update"
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        enriched = _enriched_months(batch, shoppers, shops, sales_team)
+        write_batch(reports.customer_address_sales(enriched), batch_id, out_dir)
+
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "customer_monthly_sales", checkpoint, handle)
 
 
 ADDRESS_KEYS = [
@@ -200,9 +175,8 @@ ADDRESS_KEYS = [
 
 
 def customer_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The customer monthly report over the current per-address subtotals."""
-    subtotals = read_state(spark, out_dir, ADDRESS_KEYS + ["address_sales"])
-    return reports.customer_monthly_from_address_sales(subtotals)
+    """The customer monthly report over all lines that have landed."""
+    return reports.customer_monthly_from_address_sales(_added_up(spark, out_dir, ADDRESS_KEYS, "address_sales"))
 
 
 # --- landing audit ---------------------------------------------------------------
@@ -228,7 +202,7 @@ def start_landing_audit(
         ).agg(F.count(F.lit(1)).alias("n"))
         write_batch(distinct_lines, batch_id, out_dir)
 
-    return _start(spark, landing_stream(spark, landing_dir, max_files_per_trigger), "landing_audit", checkpoint, handle)
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "landing_audit", checkpoint, handle)
 
 
 def landing_audit(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,31 +1,16 @@
-"""Idempotent micro-batch sinks.
+"""Idempotent micro-batch sink.
 
-* Append sinks: each micro-batch is written into its own ``_batch=<id>``
-  directory with overwrite, so a batch replayed after a restart replaces its
-  earlier output instead of adding to it.
-* State tables: an update-mode aggregation's changed rows are merged by key
-  into a table partitioned by a coarse column of the key (the sales month).
-  Only the partitions a batch touches are rewritten (dynamic partition
-  overwrite), so the table holds one row per key and never grows with the
-  number of batches.  Lines land roughly in sale order, so a batch touches the
-  current month and the few months its late lines belong to.  Updates carry
-  the aggregate's new absolute value, so replaying a batch leaves the same
-  table.
-
-Together with the query checkpoint this makes every sink exactly-once.
+Each micro-batch is written into its own ``_batch=<id>`` folder with overwrite,
+so a batch that stopped midway, or is replayed after a restart, replaces its
+earlier output instead of adding to it.  Nothing that another batch wrote is
+touched.  Together with the query checkpoint this makes every sink exactly-once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillwise.session import work_dir
 
 BATCH_COLUMN = "_batch"
-PART_COLUMN = "_part"
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -41,48 +26,3 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Rows of an append-style sink, without the batch id."""
     return read_batches(spark, path).select(*columns)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def merge_into_state(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Upsert a micro-batch's changed rows into the state table at ``path`` by ``keys``.
-
-    ``partition`` names a key column whose value fixes a row's partition (a
-    key never moves between partitions).  Keys are compared null-safely.  The
-    merged partitions are checkpointed before they replace the stored ones, so
-    the write never reads the files it overwrites.
-    """
-    spark = batch.sparkSession
-    work_dir(spark)
-    updates = batch.withColumn(PART_COLUMN, F.col(partition).cast("string"))
-    if _exists(spark, path):
-        current = spark.read.parquet(path).withColumn(PART_COLUMN, F.col(PART_COLUMN).cast("string"))
-        touched = updates.select(PART_COLUMN).distinct()
-        in_touched = current.join(touched, PART_COLUMN, "left_semi")
-        changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        same_key = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(changed[f"_u_{k}"]) for k in keys])
-        kept = in_touched.join(changed, same_key, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_state(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The rows of a state table written by ``merge_into_state``."""
-    return spark.read.parquet(path).select(*columns)
