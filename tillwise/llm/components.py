@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import cut
 
+#: Edges that one task handles; short edge lists aren't spread over many tasks and files.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from every node of ``edges``.
@@ -18,15 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round lets every node hang its larger neighbours, then its smaller
     ones, below the smallest node it knows.  Edges never grow in number, and a
     hub with many neighbours is only a join key with one partner row, which
-    adaptive execution splits.  Rounds end when nothing moves.
+    adaptive execution splits.  Rounds end when every component is a star.
     """
     src, dst = edges.columns
     edges = edges.select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("other"))
     edges = cut(edges.where("node != other and node is not null and other is not null").distinct())
-    nodes, state = edges.select("node").union(edges.select("other")).distinct(), None
-    while (now := _fingerprint(edges)) != state:
-        state = now
-        edges = cut(_hang_smaller(_hang_larger(edges)))
+    nodes = edges.select("node").union(edges.select("other")).distinct()
+    while (state := _shape(edges)).tangled:
+        tasks = -(-state.edges // EDGES_PER_TASK)
+        edges = cut(_hang_larger(edges.coalesce(tasks)).coalesce(tasks))
+        edges = cut(_hang_smaller(edges).coalesce(tasks))
     return nodes.join(edges.withColumnRenamed("other", "component"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
@@ -44,5 +48,8 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("node", F.col("root").alias("other"))).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+def _shape(edges: DataFrame) -> Row:
+    """How many ``edges`` there are, and how many nodes keep them from being separate stars."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("other", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.agg(F.sum("up").alias("edges"), F.count_if(F.col("up") + F.col("down") > 1).alias("tangled")).first()

@@ -104,7 +104,7 @@ def _sets(words: int):
 
 
 def _missing_links(percent: int):
-    """Merges of components that a block of two parts shows, at most one per component."""
+    """Components that a block of two parts merges, each with the smallest one of its merger."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         sizes = block["shingles"].map(len).to_numpy()
@@ -112,7 +112,7 @@ def _missing_links(percent: int):
         _, flat = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)
         names, component = np.unique(block["component"].to_numpy(), return_inverse=True)
         part, across = block["part"].to_numpy(), block["low"].iloc[0] != block["high"].iloc[0]
-        root, merged = np.arange(len(names)), []
+        root = np.arange(len(names))
         marks = np.zeros(flat.max() + 1, np.int64)
         for i in np.flatnonzero(~block["settled"].to_numpy()):
             own = flat[starts[i] : starts[i] + sizes[i]]
@@ -124,9 +124,9 @@ def _missing_links(percent: int):
                 linked &= part != part[i]
             for other in np.unique(root[component[linked]]):
                 if other != (mine := root[component[i]]):
-                    merged.append((names[mine], names[other]))
-                    root[root == other] = mine
-        return pd.DataFrame(merged, columns=["a", "b"])
+                    root[(root == other) | (root == mine)] = min(mine, other)
+        merged = np.flatnonzero(root != np.arange(len(names)))
+        return pd.DataFrame({"a": names[root[merged]], "b": names[merged]})
 
     return run
 
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def _hub_pairs(bands: DataFrame) -> DataFrame:
     """Each set with the smallest set of every bucket it shares."""
-    hubs = bands.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub != last")
+    hubs = bands.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     return bands.join(hubs, "band").where("set_id != hub").select("hub", "set_id").distinct()
 
 
