@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import golden_dimensions, golden_raw_sales, raw_line, raw_sales
 from tillwise.operators import cleaning, customers, marts, quality, star
 
@@ -31,3 +33,21 @@ def test_amount_mismatches_keep_repeats_and_skip_filled_totals(spark):
         (Decimal("100.00"), Decimal("-0.01")),
         (Decimal("100.00"), Decimal("-0.01")),
     ]
+
+
+def test_orphans_name_the_first_missing_dimension(spark):
+    found = quality.orphan_sales(cleaning.clean_sales(golden_raw_sales(spark)), *golden_dimensions(spark)).collect()
+    assert sorted(map(tuple, found)) == [
+        ("unknown_customer", "2024-04", 1, Decimal("1000.00")),
+        ("unknown_store", "2024-03", 1, Decimal("5.00")),
+    ]
+
+
+def test_null_and_repeated_dimension_keys_stop_a_run(spark):
+    good = spark.createDataFrame([(1,), (2,)], "id long")
+    bad = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "id long")
+    check = quality.dimension_key_check({"shops": (good, "id"), "sales_team": (bad, "id")})
+    assert sorted(map(tuple, check.collect())) == [("sales_team", "id", 6, 2, 1), ("shops", "id", 2, 0, 0)]
+    with pytest.raises(quality.DimensionKeyError, match="sales_team.id: 2 null, 1 repeated"):
+        quality.assert_dimension_keys(check)
+    quality.assert_dimension_keys(quality.dimension_key_check({"shops": (good, "id")}))
