@@ -1,6 +1,6 @@
 """A corpus made ready for training, stage by stage.
 
-Toxic documents go, lines that many documents repeat stay in one of them only, one
+Toxic documents go, repeated passages and lines stay in one document only, one
 document of every near-duplicate group stays, documents that leak a benchmark go,
 and what is left becomes tokens.  Every stage reads what the one before wrote.
 """
@@ -29,8 +29,12 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which lines of 20 characters or more that ten documents share stand once in the corpus."""
-    return drop_repeated_lines(docs, min_docs=10, min_chars=20, keep_first=True).select(*docs.columns)
+    """Documents in which shared lines of 60 characters or more stand once in the corpus.
+
+    Shorter lines also recur by chance, such as a common phrase or a line of code.  From
+    20 characters on they stand once if ten documents share them.
+    """
+    return drop_repeated_lines(docs, min_docs=10, min_chars=20, keep_first=True, long_chars=60).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_repeated_lines
 from tillwise.llm.benchmark_leaks import benchmark_leaks, drop_leaking_documents
 from tillwise.llm.byte_bpe import SPLIT, ByteBpe, encode_documents, vocabulary_path
 from tillwise.llm.licenses import PHRASES, scan_licenses
@@ -38,6 +39,14 @@ def test_first_occurrence_stays(documents):
     assert drop_repeated_lines(documents([]), 2).count() == 0
 
 
+def test_a_passage_that_two_documents_share_stays_in_the_first(spark, documents):
+    passage, phrase = "A passage of many words, which nobody writes twice by chance, " * 5, "Thank you for reading this."
+    rows = [(2, f"{passage}\n{phrase}\nown"), (1, f"before\n{passage}"), (3, f"{phrase}\n{passage.upper()}")]
+    found = without_repeated_lines(spark, documents(rows), "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: f"before\n{passage}", 2: f"{phrase}\nown", 3: phrase}
+    assert found.columns == documents(rows).columns
+
+
 def test_tokens_equal_a_common_encoder(documents):
     with open(vocabulary_path(), "rb") as file:
         own = ByteBpe(file.read())

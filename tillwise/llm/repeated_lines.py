@@ -81,22 +81,26 @@ def _merged(bits: int):
     return run
 
 
-def _suspects(min_chars: int, bits: int, shared):
-    """The digests of each document's lines that the second filter holds, once per document."""
+def _suspects(min_chars: int, long_chars: int | None, bits: int, shared):
+    """The digests of each document's lines that the second filter holds, once per document, and whether the lines are long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            keys, found = [], []
+            keys, found, long = [], [], []
             for key, text in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 digests = [d for d in set(line_digests(text, min_chars)) if d]
                 if digests:
                     at = _positions(digests, bits)
                     hit = (twice[at >> 3] >> (7 - (at & 7)) & 1).all(axis=1)
+                    passages = set(line_digests(text, long_chars)) if long_chars is not None and hit.any() else set()
                     for k in np.flatnonzero(hit):
                         keys.append(key)
                         found.append(digests[k])
-            yield pa.RecordBatch.from_pydict({"row_key": pa.array(keys, pa.int64()), "digest": pa.array(found, pa.binary())})
+                        long.append(digests[k] in passages)
+            yield pa.RecordBatch.from_pydict(
+                {"row_key": pa.array(keys, pa.int64()), "digest": pa.array(found, pa.binary()), "long": pa.array(long, pa.bool_())}
+            )
 
     return run
 
@@ -131,11 +135,17 @@ def _cleaned(min_chars: int):
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, filter_bits: int = FILTER_BITS
+    docs: DataFrame,
+    min_docs: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+    filter_bits: int = FILTER_BITS,
+    long_chars: int | None = None,
 ) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs`` rows.
 
-    ``min_docs`` is 2 at least.  With ``keep_first``, the row with the smallest
+    ``min_docs`` is 2 at least.  Lines whose key has ``long_chars`` code points or
+    more are passages that don't recur by chance: two rows are enough for them.  With ``keep_first``, the row with the smallest
     ``doc_id`` keeps the first such line.  ``text`` is rewritten and ``n_lines`` (before) and ``n_dropped`` are
     added, replacing columns of these names; all other columns stay.
 
@@ -151,10 +161,13 @@ def drop_repeated_lines(
     shared = spark.sparkContext.broadcast(b"".join(parts.get(k, empty) for k in range(SEGMENTS)))
 
     suspects = cut(
-        keyed.select("row_key", "text").mapInArrow(_suspects(min_chars, filter_bits, shared), "row_key long, digest binary")
+        keyed.select("row_key", "text").mapInArrow(
+            _suspects(min_chars, long_chars, filter_bits, shared), "row_key long, digest binary, long boolean"
+        )
     )
-    repeated = suspects.groupBy("digest").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
-    doomed = suspects.join(repeated.select("digest"), "digest")
+    repeated = suspects.groupBy("digest").agg(F.count("*").alias("docs"), F.max("long").alias("long"))
+    repeated = repeated.where(F.col("docs") >= F.when(F.col("long"), 2).otherwise(min_docs))
+    doomed = suspects.drop("long").join(repeated.select("digest"), "digest")
     if keep_first:
         owners = doomed.join(keyed.select("row_key", "doc_id"), "row_key")
         first = owners.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
