@@ -81,6 +81,23 @@ def test_leaks_with_other_values(spark, documents):
     assert benchmark_leaks(documents([]), items).count() == 0 and benchmark_leaks(documents(rows), items.limit(0)).count() == 0
 
 
+# Made up for the test.
+SALES = "Mirela sold 48 clips in April. Mirela then sold half as many clips in May. How many did Mirela sell altogether?"
+
+
+def test_leaks_do_not_depend_on_where_names_stand(spark, documents):
+    items = spark.createDataFrame([(1, SALES), (2, "What is the capital of France?")], "item_id long, text string")
+    renamed = SALES.replace("Mirela", "Otto").replace("48", "62").replace("April", "June")
+    rows = [
+        (1, renamed), (2, f"and so {renamed}"), (3, SALES.lower()), (4, SALES.lower().replace("48", "62")), (5, SALES.upper()),
+        (6, "he asked What is the capital of France?"), (7, "he asked: what is the capital of France?"), (8, "the capital of France is what he saw"),
+    ]
+    found = {(r.doc_id, r.item_id): r for r in benchmark_leaks(documents(rows), items).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 2), (7, 2)}
+    assert all(r.containment == 1 for r in found.values())
+    assert found[3, 1].verbatim == found[5, 1].verbatim == found[7, 2].verbatim == 1
+
+
 def test_license_phrases_equal_a_plain_scan(documents):
     rng = random.Random(4)
     parts = ["MIT", "License", "license", "Apache", "GNU general", "public", "cc", "BY", "by", "é", "the", "\n", "_", "4.0", "x" * 999]

@@ -2,7 +2,8 @@
 
 Texts become templates: every number, name and unit turns into a placeholder of
 its kind.  Windows of five template words are hash-joined with those of the
-benchmark.  A document that holds enough of an item's windows leaks it, if what
+benchmark, and so are windows of plain lower-case words, in which numbers alone are
+placeholders: copies are found however they write their names.  A document that holds enough of an item's windows leaks it, if what
 fills the placeholders fits together: one value of the item stands for one value
 in the document throughout.
 """
@@ -30,14 +31,14 @@ UNITS = (
 def marked_words(text: Column) -> Column:
     """Lower-case words with one space between them; numbers start with #, units with % and names with @.
 
-    A unit is a unit's word after a number, a name a capitalised word after a
-    lower-case one.
+    A unit is a unit's word after a number.  Every capitalised word counts as a name,
+    so that a word's mark doesn't depend on what stands before it.
     """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), "[#%@]+", " ")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,:/](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{N})", "#")
     text = F.regexp_replace(text, rf"(#\p{{N}}+)\s*(?i:({'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", "$1 %$2")
-    text = F.regexp_replace(text, r"(?<=\p{Ll},? )(?=\p{Lu}\p{Ll})", "@")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}%])(?=\p{Lu}\p{Ll})", "@")
     return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}#%@]+", " ")))
 
 
@@ -52,11 +53,27 @@ def template_windows(marked: Column) -> Column:
     return let(F.transform(template, lambda word: F.xxhash64(word)), runs)
 
 
+def plain_windows(marked: Column) -> Column:
+    """The same for words as they are, with placeholders for numbers only."""
+    return template_windows(F.translate(marked, "%@", ""))
+
+
 def _with_values(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per window, with the marked words in it."""
-    windows = texts.select(*keys, marked_words(F.col("text")).alias("marked"))
-    windows = windows.select(*keys, F.split("marked", " ").alias("words"), F.posexplode(template_windows(F.col("marked"))).alias("at", "window"))
-    return windows.select(*keys, "window", F.slice("words", F.col("at") + 1, WORDS).alias("words"))
+    """One row per window and form, with its place, its template and the marked words in it."""
+    texts = texts.select(*keys, marked_words(F.col("text")).alias("marked"))
+    forms = F.arrays_zip(template_windows(F.col("marked")).alias("template"), plain_windows(F.col("marked")).alias("plain"))
+    windows = texts.select(*keys, F.split("marked", " ").alias("words"), F.posexplode(forms).alias("at", "form"))
+    return windows.select(
+        *keys,
+        "at",
+        F.col("form.template").alias("template"),
+        F.slice("words", F.col("at") + 1, WORDS).alias("words"),
+        F.explode(F.array_distinct(F.array("form.template", "form.plain"))).alias("window"),
+    )
+
+
+def _unmarked(words: Column) -> Column:
+    return F.translate(words, "#%@", "")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,7 +81,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     Returns ``doc_id``, ``row_key``, ``item_id``, ``containment`` (part of the item's
-    template windows in the document), ``verbatim`` (part of them that also agree in
+    windows in the document, in either form), ``verbatim`` (part of them that also agree in
     all values) and ``consistency`` (part of the placeholders that one mapping of
     values explains; 1 without placeholders).
 
@@ -72,21 +89,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     from chance and are never found.  Equal rows give one pair.
     """
     items = cut(_with_values(benchmark, "item_id"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    known = cut(items.select("window", "item_id").distinct())
+    sizes = items.groupBy("item_id").agg(F.countDistinct("template").alias("n_windows"))
+    known = cut(items.select("window", "item_id", "template").distinct())
     keyed = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
-    windows = keyed.select("doc_id", "row_key", F.explode(template_windows(marked_words(F.col("text")))).alias("window"))
+    both = let(marked_words(F.col("text")), lambda marked: F.array_union(template_windows(marked), plain_windows(marked)))
+    windows = keyed.select("doc_id", "row_key", F.explode(both).alias("window"))
     shared = windows.join(broadcast_if_short(known), "window").groupBy("doc_id", "row_key", "item_id")
-    shared = shared.agg(F.countDistinct("window").alias("found")).join(sizes, "item_id")
+    shared = shared.agg(F.countDistinct("template").alias("found")).join(sizes, "item_id")
     close = cut(shared.where(F.col("found") >= CONTAINMENT * F.col("n_windows")))
 
     suspects = keyed.join(broadcast_if_short(close.select("row_key").distinct()), "row_key", "left_semi").dropDuplicates(["row_key"])
-    pairs = _with_values(suspects, "row_key").join(items.withColumnRenamed("words", "item_words"), "window")
-    pairs = cut(pairs.join(close.select("row_key", "item_id"), ["row_key", "item_id"]))
-    same = pairs.where("words = item_words").groupBy("row_key", "item_id").agg(F.countDistinct("window").alias("same"))
+    wanted = items.withColumnsRenamed({"at": "item_at", "words": "item_words"})
+    pairs = _with_values(suspects, "row_key").drop("template").join(wanted, "window")
+    pairs = pairs.join(close.select("row_key", "item_id").distinct(), ["row_key", "item_id"])
+    pairs = cut(pairs.dropDuplicates(["row_key", "item_id", "at", "item_at"]))
+    equal = _unmarked(F.array_join("words", " ")) == _unmarked(F.array_join("item_words", " "))
+    same = pairs.where(equal).groupBy("row_key", "item_id").agg(F.countDistinct("template").alias("same"))
     values = pairs.select("row_key", "item_id", F.explode(F.arrays_zip("item_words", "words")).alias("slot"))
-    values = values.where(F.col("slot.item_words").rlike("^[#%@]")).groupBy("row_key", "item_id", "slot").count()
-    values = values.groupBy("row_key", "item_id", "slot.item_words").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
+    values = values.where(F.col("slot.item_words").rlike("^[#%@]"))
+    values = values.groupBy("row_key", "item_id", "slot.item_words", _unmarked(F.col("slot.words")).alias("value")).count()
+    values = values.groupBy("row_key", "item_id", "item_words").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
     fit = values.groupBy("row_key", "item_id").agg((F.sum("best") / F.sum("all")).alias("fit"))
     return (
         close.join(same, ["row_key", "item_id"], "left")
