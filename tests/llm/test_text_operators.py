@@ -98,6 +98,16 @@ def test_leaks_do_not_depend_on_where_names_stand(spark, documents):
     assert found[3, 1].verbatim == found[5, 1].verbatim == found[7, 2].verbatim == 1
 
 
+def test_a_sheet_of_variants_leaks_the_item(spark, documents):
+    items = spark.createDataFrame([(1, SALES)], "item_id long, text string")
+    people = [("Otto", "62", "June"), ("Ida", "17", "March"), ("Emil", "80", "July"), ("Ruth", "33", "August")]
+    variants = [SALES.replace("Mirela", a).replace("48", b).replace("April", c) for a, b, c in people]
+    longer = [v.replace("clips in", "red clips in", 1) for v in variants]
+    mixed = SALES.replace("Mirela", "Otto", 1).replace("Mirela", "Ida", 1)
+    found = {r.doc_id: r.consistency for r in benchmark_leaks(documents([(1, "\n".join(variants)), (2, " ".join(longer)), (3, mixed)]), items).collect()}
+    assert found[1] == found[2] == 1 and found.get(3, 0) < 1
+
+
 def test_license_phrases_equal_a_plain_scan(documents):
     rng = random.Random(4)
     parts = ["MIT", "License", "license", "Apache", "GNU general", "public", "cc", "BY", "by", "é", "the", "\n", "_", "4.0", "x" * 999]

@@ -5,7 +5,8 @@ its kind.  Windows of five template words are hash-joined with those of the
 benchmark, and so are windows of plain lower-case words, in which numbers alone are
 placeholders: copies are found however they write their names.  A document that holds enough of an item's windows leaks it, if what
 fills the placeholders fits together: one value of the item stands for one value
-in the document throughout.
+in the document throughout.  A document may ask the same question several times with
+other values, so it is enough if they fit together in one of these places.
 """
 
 from __future__ import annotations
@@ -76,6 +77,30 @@ def _unmarked(words: Column) -> Column:
     return F.translate(words, "#%@", "")
 
 
+def _best_fit(pairs: DataFrame) -> DataFrame:
+    """How well the values fit together in the whole document or in the best single occurrence of the item.
+
+    Windows of one occurrence are about as far from their places in the item.  They are
+    grouped by the exact distance and, for occurrences with words added or left out, by
+    overlapping ranges of distances, shorter than the item.  A group counts if it holds
+    enough of the item.
+    """
+    distance, width = F.col("at") - F.col("item_at"), F.greatest(F.floor(F.col("n_windows") * 0.4), F.lit(1))
+    near = F.floor(distance / width)
+    groups = [("whole", F.lit(0)), ("exact", distance), ("near", near), ("near", near + 1)]
+    groups = F.array(*(F.struct(F.lit(kind).alias("kind"), k.cast("long").alias("k")) for kind, k in groups))
+    keys = ["row_key", "item_id", "group"]
+    grouped = pairs.withColumn("group", F.explode(groups))
+    held = grouped.groupBy(*keys, "n_windows").agg(F.countDistinct("template").alias("held"))
+    held = held.where((F.col("group.kind") == "whole") | (F.col("held") >= CONTAINMENT * F.col("n_windows")))
+    values = grouped.select(*keys, F.explode(F.arrays_zip("item_words", "words")).alias("slot"))
+    values = values.where(F.col("slot.item_words").rlike("^[#%@]"))
+    values = values.groupBy(*keys, "slot.item_words", _unmarked(F.col("slot.words")).alias("value")).count()
+    values = values.groupBy(*keys, "item_words").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
+    fit = values.groupBy(*keys).agg((F.sum("best") / F.sum("all")).alias("fit"))
+    return fit.join(held.select(*keys), keys, "left_semi").groupBy("row_key", "item_id").agg(F.max("fit").alias("fit"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it leaks.
 
@@ -83,7 +108,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``row_key``, ``item_id``, ``containment`` (part of the item's
     windows in the document, in either form), ``verbatim`` (part of them that also agree in
     all values) and ``consistency`` (part of the placeholders that one mapping of
-    values explains; 1 without placeholders).
+    values explains, in the best occurrence; 1 without placeholders).
 
     Null and empty texts leak nothing, and items of under five words can't be told
     from chance and are never found.  Equal rows give one pair.
@@ -105,11 +130,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = cut(pairs.dropDuplicates(["row_key", "item_id", "at", "item_at"]))
     equal = _unmarked(F.array_join("words", " ")) == _unmarked(F.array_join("item_words", " "))
     same = pairs.where(equal).groupBy("row_key", "item_id").agg(F.countDistinct("template").alias("same"))
-    values = pairs.select("row_key", "item_id", F.explode(F.arrays_zip("item_words", "words")).alias("slot"))
-    values = values.where(F.col("slot.item_words").rlike("^[#%@]"))
-    values = values.groupBy("row_key", "item_id", "slot.item_words", _unmarked(F.col("slot.words")).alias("value")).count()
-    values = values.groupBy("row_key", "item_id", "item_words").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
-    fit = values.groupBy("row_key", "item_id").agg((F.sum("best") / F.sum("all")).alias("fit"))
+    fit = _best_fit(pairs.join(sizes, "item_id"))
     return (
         close.join(same, ["row_key", "item_id"], "left")
         .join(fit, ["row_key", "item_id"], "left")
