@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import tiktoken
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import without_repeated_lines
 from tillwise.llm.benchmark_leaks import benchmark_leaks, drop_leaking_documents
 from tillwise.llm.byte_bpe import SPLIT, ByteBpe, encode_documents, vocabulary_path
-from tillwise.llm.licenses import PHRASES, scan_licenses
+from tillwise.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tillwise.llm.repeated_lines import drop_repeated_lines
 
 
@@ -131,3 +132,12 @@ def test_license_notices(documents):
     found = {r.doc_id: (r.labels, r.base_labels) for r in scan_licenses(documents(rows)).collect()}
     assert found == {1: ("bsd", ""), 2: ("mit", "mit"), 3: ("", "")}
     assert scan_licenses(documents([]).where(F.lit(True))).count() == 0
+
+
+def test_license_notices_run_across_lines(documents):
+    mit, bsd = NOTICES["mit"][0], NOTICES["bsd"][0]
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(mit, 70))
+    scattered = " ".join(f"{word} {'other words stand between these ' * 4}" for word in bsd.split())
+    rows = [(1, f"/*\n{wrapped}\n */\ncode"), (2, "some text\n" * 50 + "\n".join(textwrap.wrap(bsd, 40))), (3, scattered)]
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(rows)).collect()}
+    assert found == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("", 0.0)}

@@ -1,9 +1,11 @@
-"""Licence notices in documents: known phrases, and blocks that contain a notice's words.
+"""Licence notices in documents: known phrases, and runs of words that contain a notice's words.
 
 The second search is an exact set-similarity join.  Words are ordered by how rare
-they are in the whole corpus.  A block that holds enough of a notice must hold one
+they are in the whole corpus.  A document that holds enough of a notice must hold one
 of its rarest words, so only those are looked up; length and position rule out
-most of what is left before the sets are compared.
+most of what is left before the sets are compared.  In the documents that remain,
+the words have to stand together, in a window of about the notice's length that
+runs across line breaks.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import let, row_key
+from tillwise.llm.common import broadcast_if_short, cut, let, row_key
 
 #: Phrases and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -42,6 +44,8 @@ NOTICES = {
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 
+#: Words that a notice in a document may spread over, as a multiple of its own.
+SPREAD = 1.5
 #: Everything ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -71,36 +75,57 @@ def _places(spaced: Column, phrase: str) -> Column:
 
 
 def notice_matches(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, containment: float = 0.8) -> DataFrame:
-    """Blocks (lines) of ``docs`` that hold at least ``containment`` of a notice's distinct words.
+    """Rows of ``docs`` in which a window of words holds at least ``containment`` of a notice's distinct words.
 
-    Returns ``row_key`` (of ``doc_id`` and ``text``), ``block`` (line number from 0),
-    ``label`` and ``share``.  Equal rows share their matches.
+    A window is ``SPREAD`` times as long as the notice.  Returns ``row_key`` (of
+    ``doc_id`` and ``text``), ``label`` and ``share``, that of the best window.  Equal
+    rows share their matches.
     """
-    sets = [(label, set(re.sub(SEPARATORS, " ", text).lower().split())) for label, texts in notices.items() for text in texts]
+    texts = [(label, re.sub(SEPARATORS, " ", text).lower().split()) for label, own in notices.items() for text in own]
+    sets = [(label, set(words)) for label, words in texts]
     vocabulary = sorted(set().union(*(words for _, words in sets)))
     least = [math.ceil(containment * len(words) - 1e-9) for _, words in sets]
-    lines = docs.select(row_key("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("block", "line"))
-    known = F.array_intersect(F.split(F.trim(spaced_words(F.col("line"))), " "), F.array(*map(F.lit, vocabulary)))
-    blocks = lines.select("row_key", "block", known.alias("words")).where(F.size("words") >= min(least))
+    spoken = F.split(F.trim(spaced_words(F.col("text"))), " ")
+    known = F.array_intersect(spoken, F.array(*map(F.lit, vocabulary)))
+    keyed = docs.select(row_key("doc_id", "text").alias("row_key"), "text")
+    held = cut(keyed.select("row_key", known.alias("words")).where(F.size("words") >= min(least)))
 
-    counts = {r.word: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    counts = {r.word: r["count"] for r in held.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    rows = []
-    for (label, words), need in zip(sets, least, strict=True):
+    rows, ways = [], []
+    for n, ((label, words), need, (_, text)) in enumerate(zip(sets, least, texts, strict=True)):
         ranked = sorted(words, key=order.get)
-        rows += [(ranked[k], label, ranked, need, len(ranked) - k) for k in range(len(ranked) - need + 1)]
-    prefixes = docs.sparkSession.createDataFrame(rows, "word string, label string, notice array<string>, need int, left_over int")
+        rows += [(ranked[k], n, ranked, need, len(ranked) - k) for k in range(len(ranked) - need + 1)]
+        ways.append((n, label, ranked, need, math.ceil(SPREAD * len(text))))
+    prefixes = docs.sparkSession.createDataFrame(rows, "word string, n int, notice array<string>, need int, left_over int")
+    wanted = docs.sparkSession.createDataFrame(ways, "n int, label string, notice array<string>, need int, span int")
 
-    # The notices are a short fixed list, hence the broadcast.
-    found = blocks.select("*", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
+    # The notices are a short fixed list, hence the broadcasts.
+    found = held.select("*", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
     found = found.where((F.size("words") >= F.col("need")) & (F.col("left_over") >= F.col("need")))
-    common = F.size(F.array_intersect("words", "notice"))
-    return (
-        found.select("row_key", "block", "label", (common / F.size("notice")).alias("share"), (common >= F.col("need")).alias("enough"))
-        .where("enough")
-        .groupBy("row_key", "block", "label")
-        .agg(F.max("share").alias("share"))
-    )
+    found = found.where(F.size(F.array_intersect("words", "notice")) >= F.col("need"))
+    found = cut(found.select("row_key", "n").distinct())
+    near = keyed.join(broadcast_if_short(found), "row_key").join(F.broadcast(wanted), "n")
+    near = near.select("row_key", "label", "need", F.size("notice").alias("size"), _most_together(spoken).alias("common"))
+    share = F.max(F.when(F.col("common") >= F.col("need"), F.col("common") / F.col("size")))
+    return near.groupBy("row_key", "label").agg(share.alias("share")).where("share is not null")
+
+
+def _most_together(words: Column) -> Column:
+    """The most distinct words of ``notice`` that a window of ``span`` words holds; 0 where fewer than ``need`` can."""
+    numbered = F.transform(words, lambda word, i: F.struct(i.alias("at"), word.alias("word")))
+    hits = F.filter(numbered, lambda hit: F.array_contains("notice", hit["word"]))
+
+    def best(hits: Column) -> Column:
+        def together(hit: Column, k: Column) -> Column:
+            end = hit["at"] + F.col("span")
+            inside = F.filter(F.slice(hits, k + 1, F.col("span")), lambda other: other["at"] < end)
+            enough = F.get(hits, k + F.col("need") - 1)["at"] < end
+            return F.when(enough, F.size(F.array_distinct(F.transform(inside, lambda other: other["word"])))).otherwise(0)
+
+        return F.array_max(F.transform(hits, together))
+
+    return let(hits, best)
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
