@@ -23,6 +23,16 @@ def test_main_text():
     assert main_text(PAGE) == f"A & B {PARAGRAPH} Café bold new line one two {PARAGRAPH} End."
 
 
+def test_forms_and_widgets_around_the_article():
+    around = '<nav>Home</nav><div class="share-buttons">Share this</div>'
+    whole = f'<body><form id="aspnetForm" action="x">{around}<div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><select><option>No</select></form></body>'
+    assert main_text(whole) == f"{PARAGRAPH} {PARAGRAPH}"
+    widget = f'<div class="elementor-widget elementor-widget-text-editor"><p>{PARAGRAPH}</p></div>'
+    assert main_text(f"<body>{around}<main>{widget * 3}</main></body>") == " ".join([PARAGRAPH] * 3)
+    small = f"<body><article>{f'<p>{PARAGRAPH}</p>' * 3}<div class='widget'><p>{PARAGRAPH}</p></div><form><p>Your name</p></form></article></body>"
+    assert main_text(small) == " ".join([PARAGRAPH] * 3)
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!--", "<script>x", "<nav>menu</nav>", "<p></p></div></div>"])
 def test_pages_without_text(page):
     assert main_text(page).strip("<p") == ""

@@ -7,7 +7,9 @@ the page and fused, and blocks of paths above the page's threshold are content.
 The content's common container then brings in its short blocks, such as headings.
 
 Elements that never hold article text, by their tag or by a label such as
-"sidebar" or "comments", are left out beforehand.
+"sidebar" or "comments", are left out beforehand.  Forms and labels such as
+"widget" may also wrap the article itself: they are left out only where they hold
+the smaller part of the page's text.
 """
 
 from __future__ import annotations
@@ -23,14 +25,19 @@ from pyspark.sql import DataFrame
 
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style noscript template iframe object svg math canvas audio video head title textarea select datalist".split())
-#: Elements around the article: menus, notices, forms.
-AROUND = frozenset("nav footer aside form button dialog menu".split())
+#: Elements around the article: menus, notices, controls.
+AROUND = frozenset("nav footer aside button dialog menu".split())
 #: Words in class, id or role that mark such elements.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that page builders also give to what wraps the article.
+AMBIGUOUS = frozenset(
+    "banner complementary contentinfo masthead menu modal newsletter notice popup promo promotion search share sharing signup social "
+    "subscribe toolbar widget".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that sit inside a block of text.
 INLINE = frozenset(
@@ -56,25 +63,41 @@ LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡]")
 
 
-def _marked(attributes: str) -> bool:
-    """Whether class, id or role names something around the article."""
+def _labels(attributes: str) -> frozenset[str]:
+    """The words in class, id and role that name something around the article, and "hidden"."""
+    found: set[str] = set()
     for match in ATTRIBUTE.finditer(attributes):
-        if match[3] or LABELS & set(re.split(r"[^a-z]+", LAYOUT.sub("", (match[2] or "").lower()))):
-            return True
-    return False
+        found |= {"hidden"} if match[3] else LABELS & set(re.split(r"[^a-z]+", LAYOUT.sub("", (match[2] or "").lower())))
+    return frozenset(found)
+
+
+def _without_surroundings(blocks: list[tuple[tuple[str, ...], str, frozenset[str]]]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks without those below ambiguous marks, unless a mark's elements together hold most of the text.
+
+    Sentences weigh more than menu entries.
+    """
+    held: dict[str, int] = defaultdict(int)
+    total = 0
+    for _, text, marks in blocks:
+        weight = len(text) * (1 + len(PUNCTUATION.findall(text)))
+        total += weight
+        for mark in marks:
+            held[mark] += weight
+    around = {mark for mark, weight in held.items() if 2 * weight <= total}
+    return [(path, text) for path, text, marks in blocks if not marks & around]
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text in order, each with its tag path; boilerplate elements are left out."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[tuple[str, ...], str, frozenset[str]]] = []
     parts: list[str] = []
-    path: list[tuple[str, bool]] = []  # open block elements and whether they are left out
+    path: list[tuple[str, bool, frozenset[str]]] = []  # open block elements, whether they are left out, and ambiguous marks on the way
     at = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(tag for tag, _ in path), text))
+            blocks.append((tuple(tag for tag, _, _ in path), text, path[-1][2] if path else frozenset()))
         parts.clear()
 
     def close(upto: int) -> None:
@@ -102,7 +125,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             at = end.start() if end else len(page)
             continue
         if tag in INLINE:
-            if tag not in VOID and _marked(match[3]):
+            if tag not in VOID and _labels(match[3]):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else at
             continue
@@ -120,14 +143,16 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     close(k)
                     break
         flush()
-        inside = {name for name, _ in path}
-        left_out = hidden or tag in SILENT or tag in AROUND or _marked(match[3]) and tag not in ("html", "body", "article", "main")
+        inside = {name for name, _, _ in path}
+        labels = frozenset() if tag in ("html", "body", "article", "main") else _labels(match[3])
+        left_out = hidden or tag in SILENT or tag in AROUND or bool(labels - AMBIGUOUS)
         left_out = left_out or tag == "header" and not inside & {"article", "main"}
-        path.append((tag, left_out))
+        marks = labels | {"form"} if tag == "form" else labels
+        path.append((tag, left_out, path[-1][2] | marks if path else marks))
     if not (path and path[-1][1]):
         parts.append(page[at:])
     flush()
-    return blocks
+    return _without_surroundings(blocks)
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
