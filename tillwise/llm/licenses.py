@@ -92,17 +92,22 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
 
     counts = {r.word: r["count"] for r in held.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
+    ranked_words = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
     rows, ways = [], []
     for n, ((label, words), need, (_, text)) in enumerate(zip(sets, least, texts, strict=True)):
         ranked = sorted(words, key=order.get)
-        rows += [(ranked[k], n, ranked, need, len(ranked) - k) for k in range(len(ranked) - need + 1)]
+        rows += [(ranked[k], n, ranked, need, k) for k in range(len(ranked) - need + 1)]
         ways.append((n, label, ranked, need, math.ceil(SPREAD * len(text))))
-    prefixes = docs.sparkSession.createDataFrame(rows, "word string, n int, notice array<string>, need int, left_over int")
+    prefixes = docs.sparkSession.createDataFrame(rows, "word string, n int, notice array<string>, need int, notice_at int")
     wanted = docs.sparkSession.createDataFrame(ways, "n int, label string, notice array<string>, need int, span int")
 
     # The notices are a short fixed list, hence the broadcasts.
-    found = held.select("*", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
-    found = found.where((F.size("words") >= F.col("need")) & (F.col("left_over") >= F.col("need")))
+    ranked_sets = held.select("row_key", ranked_words.alias("words"))
+    found = ranked_sets.select("*", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
+    # Both sides have the same order, so common words lie before the matched one on both sides or after it on both.
+    before = F.least("at", "notice_at")
+    after = F.least(F.size("words") - F.col("at"), F.size("notice") - F.col("notice_at"))
+    found = found.where((F.size("words") >= F.col("need")) & (before + after >= F.col("need")))
     found = found.where(F.size(F.array_intersect("words", "notice")) >= F.col("need"))
     found = cut(found.select("row_key", "n").distinct())
     near = keyed.join(broadcast_if_short(found), "row_key").join(F.broadcast(wanted), "n")
