@@ -11,6 +11,8 @@ other values, so it is enough if they fit together in one of these places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,17 +62,14 @@ def plain_windows(marked: Column) -> Column:
 
 
 def _with_values(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per window and form, with its place, its template and the marked words in it."""
+    """One row per window and form, with its place and the marked words in it."""
     texts = texts.select(*keys, marked_words(F.col("text")).alias("marked"))
-    forms = F.arrays_zip(template_windows(F.col("marked")).alias("template"), plain_windows(F.col("marked")).alias("plain"))
-    windows = texts.select(*keys, F.split("marked", " ").alias("words"), F.posexplode(forms).alias("at", "form"))
-    return windows.select(
-        *keys,
-        "at",
-        F.col("form.template").alias("template"),
-        F.slice("words", F.col("at") + 1, WORDS).alias("words"),
-        F.explode(F.array_distinct(F.array("form.template", "form.plain"))).alias("window"),
-    )
+
+    def windows(form: Callable[[Column], Column]) -> DataFrame:
+        found = texts.select(*keys, F.split("marked", " ").alias("words"), F.posexplode(form(F.col("marked"))).alias("at", "window"))
+        return found.select(*keys, "at", "window", F.slice("words", F.col("at") + 1, WORDS).alias("words"))
+
+    return windows(template_windows).withColumn("plain", F.lit(False)).union(windows(plain_windows).withColumn("plain", F.lit(True)))
 
 
 def _unmarked(words: Column) -> Column:
@@ -114,6 +113,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     from chance and are never found.  Equal rows give one pair.
     """
     items = cut(_with_values(benchmark, "item_id"))
+    templates = items.where("not plain").select("item_id", "at", F.col("window").alias("template")).distinct()
+    items = cut(items.drop("plain").distinct().join(templates, ["item_id", "at"]))
     sizes = items.groupBy("item_id").agg(F.countDistinct("template").alias("n_windows"))
     known = cut(items.select("window", "item_id", "template").distinct())
     keyed = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
@@ -123,9 +124,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = shared.agg(F.countDistinct("template").alias("found")).join(sizes, "item_id")
     close = cut(shared.where(F.col("found") >= CONTAINMENT * F.col("n_windows")))
 
-    suspects = keyed.join(broadcast_if_short(close.select("row_key").distinct()), "row_key", "left_semi").dropDuplicates(["row_key"])
+    suspects = keyed.join(broadcast_if_short(close.select("row_key").distinct()), "row_key", "left_semi")
+    suspects = cut(suspects.dropDuplicates(["row_key"]).select("row_key", "text").repartition("row_key"))
     wanted = items.withColumnsRenamed({"at": "item_at", "words": "item_words"})
-    pairs = _with_values(suspects, "row_key").drop("template").join(wanted, "window")
+    pairs = _with_values(suspects, "row_key").drop("plain").join(wanted, "window")
     pairs = pairs.join(close.select("row_key", "item_id").distinct(), ["row_key", "item_id"])
     pairs = cut(pairs.dropDuplicates(["row_key", "item_id", "at", "item_at"]))
     equal = _unmarked(F.array_join("words", " ")) == _unmarked(F.array_join("item_words", " "))
