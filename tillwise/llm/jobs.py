@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from tillwise.llm.benchmark_leaks import benchmark_leaks
 from tillwise.llm.byte_bpe import encode_documents, vocabulary_path
 from tillwise.llm.common import read_table
+from tillwise.llm.hard_negatives import mine_hard_negatives
 from tillwise.llm.html_text import extract_main_text
 from tillwise.llm.licenses import scan_licenses
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.repeated_lines import drop_repeated_lines
 from tillwise.llm.sharding import shard_documents
+from tillwise.llm.text_quality import judge_quality
 from tillwise.llm.toxicity import score_toxicity, train
 from tillwise.llm.url_trust import judge_urls
 from tillwise.llm.vector_search import top_k, whole_components
+from tillwise.llm.word_runs import collapse_runs
 from tillwise.session import scratch_path
 
 #: Sections of the web that are kept or left out by hand.
@@ -95,3 +98,38 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector with all others."""
     vectors = whole_components(read_table(spark, root, "embeddings"))
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def word_runs_report(docs: DataFrame) -> DataFrame:
+    """How many runs each text has, its most repetitive one, and digests of all runs and of the text without repeats."""
+    most = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("most", most)
+    start, period, length = -F.col("most.col2"), -F.col("most.col3"), F.col("most.length")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def text_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents the quality rules keep, with the figures that the rules use."""
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = judge_quality(read_table(spark, root, "documents").select("doc_id", "text"))
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *figures, base_failed.alias("base_failed"), (~base_failed & F.col("kept")).alias("kept"))
+
+
+def hard_negatives_report(labelled: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector."""
+    vectors = whole_components(labelled, 256, "label")
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))

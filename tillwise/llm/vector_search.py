@@ -27,15 +27,15 @@ GROUP = 16_384
 QUERIES = 4_096
 
 
-def whole_components(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``parts``, the components as floor(scale * x).
+def whole_components(vectors: DataFrame, scale: int = 64, *others: str) -> DataFrame:
+    """``vec_id``, the columns ``others`` and ``parts``, the components as floor(scale * x).
 
     Rows are left out when the id or the vector is null, or a component is null or
     not finite.
     """
     values = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.where("vec_id is not null and embedding is not null").where(usable).select("vec_id", values.alias("parts"))
+    return vectors.where("vec_id is not null and embedding is not null").where(usable).select("vec_id", *others, values.alias("parts"))
 
 
 def _matrix(column: pd.Series, width: int) -> np.ndarray:
