@@ -62,14 +62,21 @@ def plain_windows(marked: Column) -> Column:
 
 
 def _with_values(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per window and form, with its place and the marked words in it."""
-    texts = texts.select(*keys, marked_words(F.col("text")).alias("marked"))
+    """One row per window and form, with its place and the marked words in it.
 
-    def windows(form: Callable[[Column], Column]) -> DataFrame:
-        found = texts.select(*keys, F.split("marked", " ").alias("words"), F.posexplode(form(F.col("marked"))).alias("at", "window"))
-        return found.select(*keys, "at", "window", F.slice("words", F.col("at") + 1, WORDS).alias("words"))
+    Each text is marked and split once: its windows are complete before they become rows.
+    """
+
+    def windows(marked: Column, form: Callable[[Column], Column], plain: bool) -> Column:
+        def placed(words: Column) -> Column:
+            own = lambda at: F.slice(words, at + 1, WORDS)
+            entry = lambda window, at: F.struct(at.alias("at"), window.alias("window"), own(at).alias("words"), F.lit(plain).alias("plain"))
+            return F.transform(form(marked), entry)
+
+        return let(F.split(marked, " "), placed)
 
-    return windows(template_windows).withColumn("plain", F.lit(False)).union(windows(plain_windows).withColumn("plain", F.lit(True)))
+    both = lambda marked: F.concat(windows(marked, template_windows, False), windows(marked, plain_windows, True))
+    return texts.select(*keys, F.inline(let(marked_words(F.col("text")), both)))
 
 
 def _unmarked(words: Column) -> Column:

@@ -14,9 +14,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -28,11 +27,9 @@ from pyspark.sql import DataFrame
 
 #: How text splits into pieces that are encoded apart.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Runs without white space in them (by Unicode's list, which lacks four control characters of Python's).
-#: They end where pieces end, so their tokens can be remembered.
-CHUNK = r"[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
-#: Chunks and token pairs that a worker remembers at most.
-REMEMBERED = 250_000
+#: Pieces of which a worker remembers the tokens: the latest so many, up to twice as many, none of more characters.
+REMEMBERED = 400_000
+SHORT_PIECE = 64
 #: Above every rank.
 NEVER = 1 << 60
 
@@ -42,6 +39,27 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+class Memory(dict):
+    """Values of ``find`` that are worked out once.
+
+    When it is full, it drops what wasn't used since it was last full.
+    """
+
+    def __init__(self, find: Callable, size: int = REMEMBERED):
+        super().__init__()
+        self._find, self._size, self._older = find, size, {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._find(key)
+        if len(self) >= self._size:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class ByteBpe:
     """Encoder and decoder for a vocabulary of ``(token bytes, rank)`` lines."""
 
@@ -49,21 +67,30 @@ class ByteBpe:
         self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in vocabulary.splitlines() if line)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(SPLIT)
-        self._coarse = re.compile(CHUNK)
-        self._chunks: dict[str, bytes] = {}
+        self._sizes = {rank: len(token) for rank, token in self.tokens.items()}
+        self._pieces, self._pairs = Memory(self._piece_ids), Memory(self._compatible)
         self._edges: tuple[dict, dict] = ({}, {})
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._starts: dict[int, int | None] = {}
 
     @cached_property
     def _trie(self) -> ahocorasick.Automaton:
-        """Finds reversed tokens in reversed text, so that matches come by the place where they start."""
+        """Finds the longest token that starts at a place, among those that merging can make."""
         trie = ahocorasick.Automaton()
-        for token in self.ranks:
+        for token, rank in self.ranks.items():
             if len(token) == 1 or self._halves(token):
-                trie.add_word(token[::-1].decode("latin-1"), len(token))
+                trie.add_word(token.decode("latin-1"), rank)
         trie.make_automaton()
         return trie
 
+    def _shorter(self, rank: int) -> int | None:
+        """The longest token that this one starts with, apart from itself."""
+        if rank not in self._starts:
+            token = self.tokens[rank]
+            starts = (self.ranks.get(token[:size]) for size in range(len(token) - 1, 0, -1))
+            trie = self._trie
+            self._starts[rank] = next((r for r in starts if r is not None and self.tokens[r].decode("latin-1") in trie), None)
+        return self._starts[rank]
+
     def _halves(self, token: bytes) -> tuple[bytes, ...]:
         """The two tokens whose merge makes ``token``; none if merging its bytes by rank doesn't."""
         parts = [token[i : i + 1] for i in range(len(token))]
@@ -85,66 +112,59 @@ class ByteBpe:
             self._edges[side][token] = known
         return known
 
-    def _compatible(self, left: bytes, right: bytes) -> bool:
-        """Whether merging never joins the two, because the parts that meet always have an earlier merge to go."""
-        known = self._pairs.get((left, right))
-        if known is None:
-            if len(self._pairs) >= REMEMBERED:
-                self._pairs.clear()
-            ends, starts = self._growth(left, 1), self._growth(right, 0)
-            i = j = 0
-            known = True
-            while known:
-                (end, end_until), (start, start_until) = ends[i], starts[j]
-                across = self.ranks.get(end + start, NEVER)
-                known = across == NEVER or end_until <= across or start_until < across
-                if end_until == start_until == NEVER:
-                    break
-                if end_until <= start_until:
-                    i += 1
-                else:
-                    j += 1
-            self._pairs[left, right] = known
-        return known
+    def _compatible(self, pair: int) -> bool:
+        """Whether merging never joins two tokens, because the parts that meet always have an earlier merge to go.
+
+        ``pair`` holds the first token's rank above the second one's 32 bits.
+        """
+        ends, starts = self._growth(self.tokens[pair >> 32], 1), self._growth(self.tokens[pair & 0xFFFFFFFF], 0)
+        i = j = 0
+        while True:
+            (end, end_until), (start, start_until) = ends[i], starts[j]
+            across = self.ranks.get(end + start, NEVER)
+            if across != NEVER and end_until > across and start_until >= across:
+                return False
+            if end_until == start_until == NEVER:
+                return True
+            if end_until <= start_until:
+                i += 1
+            else:
+                j += 1
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Ranks of one piece's tokens."""
         if data in self.ranks:
             return [self.ranks[data]]
-        sizes: list[list[int]] = [[] for _ in data]  # of the tokens that start at each place, longest first
-        for end, size in self._trie.iter(data[::-1].decode("latin-1")):
-            sizes[-1 - end].append(size)
-        tokens: list[bytes] = []
-        at = 0
-        while at < len(data):
-            while sizes[at]:
-                token = data[at : at + sizes[at][0]]
-                end = at + len(token)
-                if (end == len(data) or sizes[end]) and (not tokens or self._compatible(tokens[-1], token)):
-                    break
-                del sizes[at][0]
-            if sizes[at]:
-                tokens.append(token)
-                at = end
-            else:  # no way leads on from here
-                at -= len(tokens.pop())
-                del sizes[at][0]
-        return [self.ranks[t] for t in tokens]
+        text, longest, sizes, pairs = data.decode("latin-1"), self._trie.iter_long, self._sizes, self._pairs
+        ranks: list[int] = []
+        closed = set()  # places from which no way leads on
+        at, (_, rank) = 0, next(longest(text))
+        while True:
+            end = at + sizes[rank]
+            if end not in closed and (not ranks or pairs[ranks[-1] << 32 | rank]):
+                ranks.append(rank)
+                if end == len(data):
+                    return ranks
+                at, (_, rank) = end, next(longest(text, end))
+            elif (shorter := self._shorter(rank)) is not None:
+                rank = shorter
+            else:
+                closed.add(at)
+                rank = ranks.pop()
+                at -= sizes[rank]
 
     def encode(self, text: str) -> np.ndarray:
         """Ranks of all tokens of ``text``, as little-endian unsigned 32-bit integers."""
-        known, out = self._chunks, []
-        for chunk in self._coarse.findall(text):
-            ids = known.get(chunk)
-            if ids is None:
-                ranks = [r for piece in self._split.findall(chunk) for r in self.encode_piece(piece.encode())]
-                ids = struct.pack(f"<{len(ranks)}I", *ranks)
-                if len(chunk) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[chunk] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), "<u4")
+        pieces = self._split.findall(text)
+        find = self._pieces.__getitem__ if max(map(len, pieces), default=0) <= SHORT_PIECE else self._ids_of_any
+        return np.frombuffer(b"".join(map(find, pieces)), "<u4")
+
+    def _ids_of_any(self, piece: str) -> bytes:
+        return self._pieces[piece] if len(piece) <= SHORT_PIECE else self._piece_ids(piece)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        ranks = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(ranks)}I", *ranks)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
