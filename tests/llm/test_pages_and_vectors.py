@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.llm import hard_negatives, vector_search
+from tillwise.llm.hard_negatives import mine_hard_negatives
 from tillwise.llm.html_text import extract_main_text, main_text
 from tillwise.llm.sharding import load_slot_map, place, plan_slots, shard_documents, slot_sizes, store_slot_map, with_slots
 from tillwise.llm.url_trust import judge_urls, propagate
@@ -38,6 +40,15 @@ def test_pages_without_text(page):
     assert main_text(page).strip("<p") == ""
 
 
+def test_stray_quotes_and_labels_keep_the_article():
+    assert main_text(f'<body><div class="a""><p>{PARAGRAPH}</p></div></body>') == PARAGRAPH
+    assert main_text(f"<body><p title=don't>{PARAGRAPH}</p></body>") == PARAGRAPH
+    assert main_text(f'<body><div class="sidebar-right"><p>{PARAGRAPH}</p></div><nav>Home</nav></body>') == PARAGRAPH
+    assert main_text(f'<p>{PARAGRAPH} One <span class="search-highlight">word</span> more.</p>') == f"{PARAGRAPH} One word more."
+    comments = f'<div class="comments">{f"<p>{PARAGRAPH}</p>" * 9}</div>'
+    assert main_text(f"<body><p>{PARAGRAPH} Yes.</p>{comments}</body>") == f"{PARAGRAPH} Yes."
+
+
 def test_plain_and_long_pages(spark):
     assert main_text("no markup at all, just words") == "no markup at all, just words"
     assert main_text("<div>" * 3000 + "<p>deep</p>") == "deep"
@@ -97,6 +108,57 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(table.where("vec_id < 3"), table.where("vec_id = 0")).count() == 2
 
 
+def test_top_k_with_repeated_rows_and_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP", 50)
+    rows = [(k % 90, [k % 90 % 7, k % 5 - 2, 3]) for k in range(180)]
+    table = spark.createDataFrame(rows, "vec_id long, parts array<long>")
+    found = top_k(table, table.where("vec_id % 30 = 0"), k=8).collect()
+    expected = []
+    for q in (0, 30, 60):
+        own = max(parts for i, parts in rows if i == q)
+        best = sorted((-sum(a * b for a, b in zip(own, parts)), i) for i, parts in rows if i != q)[:8]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_hard_negatives_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "GROUP", 100)
+    rng = np.random.default_rng(2)
+    parts = rng.integers(-9, 10, (400, 11)) + np.repeat(rng.integers(-9, 10, (8, 11)), 50, axis=0)
+    parts[60:75], parts[120] = parts[50], 0  # ties, and a vector without direction
+    labels = rng.integers(0, 3, 400).tolist()
+    labels[20] = 9  # nothing else has this label
+    rows = [(k, labels[k], parts[k].tolist()) for k in range(400)]
+    odd = [(None, 1, [1] * 11), (900, None, [1] * 11), (901, 1, None)]
+    table = spark.createDataFrame(rows + odd, "vec_id long, label int, parts array<long>")
+    expected = []
+    for anchor in range(0, 400, 20):
+        scores = parts @ parts[anchor]
+        order = sorted((k for k in range(400) if k != anchor), key=lambda k: (-scores[k], k))
+        for positive in [k for k in order if labels[k] == labels[anchor]][:5]:
+            top = scores[positive]
+            near = [k for k in order if labels[k] != labels[anchor] and 80 * top <= 100 * scores[k] <= 100 * top]
+            expected += [(anchor, positive, rank, k, top, scores[k]) for rank, k in enumerate(near[:5], 1)]
+    found = mine_hard_negatives(table, table.where("vec_id % 20 = 0"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    twice = mine_hard_negatives(table.union(table), table.where("vec_id = 40").union(table.where("vec_id = 40")))
+    assert twice.groupBy("positive_id").count().where("count > 5").count() == 0
+    assert mine_hard_negatives(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_stored_slot_map_places_new_records(spark, documents):
+    path = scratch_path(spark, "slots")
+    old = {r.doc_id: r.shard for r in shard_documents(documents([(k, "x" * 50) for k in range(400)]), 5, path, slots=512).collect()}
+    records = with_slots(documents([(k, "x" * 50) for k in range(200, 1200)]), 512).checkpoint()
+    placed = place(records, load_slot_map(spark, path)).collect()
+    assert sorted(r.doc_id for r in placed) == list(range(200, 1200))
+    moved = [r for r in placed if r.doc_id < 400 and r.shard != old[r.doc_id]]
+    assert len(moved) <= 20
+    for shard in range(5):
+        own = sorted(r.position for r in placed if r.shard == shard)
+        assert own == list(range(len(own)))
+
+
 def test_shards_are_balanced_and_gapless(spark, documents):
     rows = [(k, "x" * (k % 97 * 10)) for k in range(3000)] + [(7, "hot " * 20)] * 1500 + [(None, None)] * 20  # one key holds a third
     placed = shard_documents(documents(rows), 10, scratch_path(spark, "slots"), slots=512).cache()
@@ -112,8 +174,8 @@ def test_a_new_shard_moves_few_slots(spark, documents):
     records = with_slots(documents([(k, "x" * 100) for k in range(4000)]), 512).checkpoint()
     path = scratch_path(spark, "slots")
     sizes = slot_sizes(records)
-    store_slot_map(plan_slots(sizes, 8), path)
-    store_slot_map(plan_slots(sizes, 9, load_slot_map(spark, path)), path)
+    store_slot_map(plan_slots(sizes, 8, slots=512), path)
+    store_slot_map(plan_slots(sizes, 9, load_slot_map(spark, path), slots=512), path)
     before, after = (place(records, load_slot_map(spark, path, v)).select("doc_id", F.col("shard").alias(f"v{v}")) for v in (1, 2))
     moved = before.join(after, "doc_id").where("v1 != v2")
     assert 4000 / 9 * 0.9 <= moved.count() <= 4000 / 9 * 1.3

@@ -6,10 +6,10 @@ text length and the punctuation per block are averaged, both are smoothed along
 the page and fused, and blocks of paths above the page's threshold are content.
 The content's common container then brings in its short blocks, such as headings.
 
-Elements that never hold article text, by their tag or by a label such as
-"sidebar" or "comments", are left out beforehand.  Forms and labels such as
-"widget" may also wrap the article itself: they are left out only where they hold
-the smaller part of the page's text.
+Elements that never hold article text by their tag are left out beforehand.  Forms
+and labels such as "sidebar" may also wrap the article itself: they are left out only
+where they hold the smaller part of the page's text.  Readers' comments and adverts
+are left out however long they are, unless the page has nothing else.
 """
 
 from __future__ import annotations
@@ -33,11 +33,8 @@ LABELS = frozenset(
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Those of them that page builders also give to what wraps the article.
-AMBIGUOUS = frozenset(
-    "banner complementary contentinfo masthead menu modal newsletter notice popup promo promotion search share sharing signup social "
-    "subscribe toolbar widget".split()
-)
+#: Those of them that never wrap an article, however much text they hold.
+FOREIGN = frozenset("ad ads advert adverts advertisement advertising comment comments disqus replies sponsored".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that sit inside a block of text.
 INLINE = frozenset(
@@ -54,8 +51,8 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
-#: Comments, declarations and tags, closed or not.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)>?", re.S)
+#: Comments, declarations and tags, closed or not. Quotes only count after an equals sign.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(?:^|\s)(hidden)(?=[\s=/]|$)""", re.I)
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 #: Names such as has-sidebar describe the page around an element.
@@ -72,10 +69,11 @@ def _labels(attributes: str) -> frozenset[str]:
 
 
 def _without_surroundings(blocks: list[tuple[tuple[str, ...], str, frozenset[str]]]) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks without those below ambiguous marks, unless a mark's elements together hold most of the text.
+    """The blocks without those below marks, unless a mark's elements together hold most of the text.
 
     Sentences weigh more than menu entries.
     """
+    blocks = [block for block in blocks if not block[2] & FOREIGN] or blocks
     held: dict[str, int] = defaultdict(int)
     total = 0
     for _, text, marks in blocks:
@@ -91,7 +89,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text in order, each with its tag path; boilerplate elements are left out."""
     blocks: list[tuple[tuple[str, ...], str, frozenset[str]]] = []
     parts: list[str] = []
-    path: list[tuple[str, bool, frozenset[str]]] = []  # open block elements, whether they are left out, and ambiguous marks on the way
+    path: list[tuple[str, bool, frozenset[str]]] = []  # open block elements, whether they are left out, and marks on the way
     at = 0
 
     def flush() -> None:
@@ -125,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             at = end.start() if end else len(page)
             continue
         if tag in INLINE:
-            if tag not in VOID and _labels(match[3]):
+            if tag not in VOID and _labels(match[3]) & (FOREIGN | {"hidden"}):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else at
             continue
@@ -145,7 +143,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         flush()
         inside = {name for name, _, _ in path}
         labels = frozenset() if tag in ("html", "body", "article", "main") else _labels(match[3])
-        left_out = hidden or tag in SILENT or tag in AROUND or bool(labels - AMBIGUOUS)
+        left_out = hidden or tag in SILENT or tag in AROUND or "hidden" in labels
         left_out = left_out or tag == "header" and not inside & {"article", "main"}
         marks = labels | {"form"} if tag == "form" else labels
         path.append((tag, left_out, path[-1][2] | marks if path else marks))

@@ -24,7 +24,7 @@ LANES = 16
 #: A slot is dealt over its lanes when it holds more than this part of a mean shard.
 SPLIT_ABOVE = 1 / 8
 
-MAP_SCHEMA = "version int, slot int, lane int, bytes long, rows long, shard int, first_position long"
+MAP_SCHEMA = "version int, slot int, lane int, bytes long, rows long, shard int"
 
 
 def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -52,15 +52,19 @@ def slot_sizes(records: DataFrame) -> DataFrame:
     )
 
 
-def plan_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
+def plan_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None, slots: int = SLOTS) -> DataFrame:
     """The next version of the slot-to-shard table for the measured ``sizes``.
 
+    It lists every lane of all ``slots``, also those without records yet, so that
+    later records find their shard too.
+
     Without ``current`` all slots are dealt out, largest first, each to the
     lightest shard.  With it, slots stay where they are, except those of removed
     shards and the few that have to leave the heaviest shards.  Only slot totals
     reach this planner, never records, so its input has a fixed bound.
     """
-    measured = [(r.slot, r.lane, r.bytes, r.rows) for r in sizes.collect()]
+    known = {(r.slot, r.lane): (r.bytes, r.rows) for r in sizes.collect()}
+    measured = [(slot, lane, *known.get((slot, lane), (0, 0))) for slot in range(slots) for lane in range(LANES)]
     held = {} if current is None else {(r.slot, r.lane): (r.shard, r.version) for r in current.collect()}
     version = max((v for _, v in held.values()), default=0) + 1
     mean = sum(m[2] for m in measured) / shards
@@ -90,12 +94,7 @@ def plan_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None)
         heapq.heapreplace(lightest, (load + piece[0], shard))
         shard_of[piece[1][0][:2]] = shard
 
-    filled, table = [0] * shards, []
-    for _, lanes in sorted(pieces, key=lambda p: p[1][0][:2]):
-        shard = shard_of[lanes[0][:2]]
-        for slot, lane, size, rows in lanes:
-            table.append((version, slot, lane, size, rows, shard, filled[shard]))
-            filled[shard] += rows
+    table = [(version, *lane, shard_of[lanes[0][:2]]) for _, lanes in pieces for lane in sorted(lanes)]
     return sizes.sparkSession.createDataFrame(table, MAP_SCHEMA)
 
 
@@ -115,9 +114,14 @@ def load_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
 def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``records`` with their ``shard`` and their ``position`` in it, counted from 0 without gaps.
 
-    The table has at most ``slots * LANES`` short rows, hence the broadcast.
+    ``slot_map`` may come from other records, as long as these have the same number of
+    slots.  It has ``slots * LANES`` short rows, hence the broadcast.
     """
-    places = slot_map.select(F.col("slot").alias("virtual_slot"), "lane", "shard", "first_position")
+    shard_of = slot_map.select("slot", "lane", "shard")
+    before = Window.partitionBy("shard").orderBy("slot", "lane").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("rows").over(before), F.lit(0))
+    places = slot_sizes(records).join(F.broadcast(shard_of), ["slot", "lane"]).withColumn("first_position", first)
+    places = places.select(F.col("slot").alias("virtual_slot"), "lane", "shard", "first_position")
     order = Window.partitionBy("virtual_slot", "lane").orderBy("doc_id", "text_crc32", "size")
     return (
         records.join(F.broadcast(places), ["virtual_slot", "lane"])
@@ -134,5 +138,5 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str, slots: int = SL
     rows each get a position; an empty table gives no rows.
     """
     records = cut(with_slots(docs, slots))
-    store_slot_map(plan_slots(slot_sizes(records), shards), map_path)
+    store_slot_map(plan_slots(slot_sizes(records), shards, slots=slots), map_path)
     return place(records, load_slot_map(docs.sparkSession, map_path))

@@ -24,7 +24,7 @@ SAMPLE = 2_000
 
 
 def words_of(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+$", "")
+    trimmed = F.regexp_replace(text, rf"^[{SPACE}]+|[{SPACE}]+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
 
 

@@ -9,11 +9,9 @@ below its k-th best score, so its result is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -46,8 +44,12 @@ def _matrix(column: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def search_blocks(query_ids, queries, ids, vectors, k: int, block: int = BLOCK) -> list[tuple[int, int, int]]:
-    """The k best (query, vector, score) of every query; equal scores go to the smaller id."""
+def search_blocks(query_ids, queries, ids, vectors, k: int, block: int = BLOCK, least=None) -> list[tuple[int, int, int]]:
+    """The k best (query, vector, score) of every query; equal scores go to the smaller id.
+
+    ``least`` holds a score per query below which nothing is wanted.
+    """
+    least = np.full(len(queries), -np.inf) if least is None else least
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     starts = range(0, len(ids), block)
@@ -60,7 +62,7 @@ def search_blocks(query_ids, queries, ids, vectors, k: int, block: int = BLOCK)
     active = np.arange(len(queries))
     for turn in range(len(starts)):
         at = visits[active, turn]
-        open_ = bounds[active, at] >= best_scores[active, -1]
+        open_ = bounds[active, at] >= np.maximum(best_scores[active, -1], least[active])
         active, at = active[open_], at[open_]
         for b in np.unique(at):
             rows = active[at == b]
@@ -72,16 +74,18 @@ def search_blocks(query_ids, queries, ids, vectors, k: int, block: int = BLOCK)
             top = np.lexsort((names, -scores), axis=1)[:, :k]
             best_scores[rows] = np.take_along_axis(scores, top, 1)
             best_ids[rows] = np.take_along_axis(names, top, 1)
-    rows, ranks = np.nonzero(np.isfinite(best_scores))
+    rows, ranks = np.nonzero(np.isfinite(best_scores) & (best_scores >= least[:, None]))
     return [(int(query_ids[r]), int(best_ids[r, c]), int(best_scores[r, c])) for r, c in zip(rows, ranks, strict=True)]
 
 
 def _search(k: int):
-    def run(part: pd.DataFrame) -> pd.DataFrame:
-        asks = part["is_query"].to_numpy()
-        width = int(part["parts"].map(len).max())
-        values, ids = _matrix(part["parts"], width), part["vec_id"].to_numpy()
-        found = search_blocks(ids[asks], values[asks], ids[~asks], values[~asks], k) if asks.any() and not asks.all() else []
+    def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[int, int, int]] = []
+        if len(vectors) and len(queries):
+            width = int(max(vectors["parts"].map(len).max(), queries["parts"].map(len).max()))
+            values, asked = _matrix(vectors["parts"], width), _matrix(queries["parts"], width)
+            least = queries["least"].to_numpy(float)
+            found = search_blocks(queries["query_id"].to_numpy(), asked, vectors["vec_id"].to_numpy(), values, k, least=least)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     return run
@@ -93,20 +97,32 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both have ``vec_id`` and ``parts`` (whole numbers, see ``whole_components``).  A
     query's own id is no candidate.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; equal scores go to the smaller ``vec_id``.  Fewer
-    candidates give fewer rows.
+    candidates give fewer rows.  Repeated rows of ``vectors`` are candidates each; an id
+    that repeats in ``queries`` is searched once, with its largest vector.
 
-    Groups of vectors meet groups of queries in tasks of bounded size, and only
-    each task's k best go on.
+    Groups of vectors with neighbouring ids meet groups of queries in tasks of bounded
+    size.  All queries search the first group; the k-th score that they find there is the
+    least that they want from the others.
     """
-    vectors, queries = cut(vectors), cut(queries)
     groups = max(1, math.ceil(vectors.count() / GROUP))
+    grouped = cut(vectors.repartitionByRange(groups, "vec_id").withColumn("group", F.spark_partition_id()))
+    last = grouped.agg(F.max("group")).first()[0] or 0
+    queries = cut(queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("parts").alias("parts")).withColumn("least", F.lit(float("-inf"))))
     chunks = max(1, math.ceil(queries.count() / QUERIES))
-    ranges = vectors.approxQuantile("vec_id", [g / groups for g in range(1, groups)], 0.01 / groups) if groups > 1 else []
-    group = sum(((F.col("vec_id") > F.lit(r)).cast("int") for r in ranges), F.lit(0))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int")
-    rows = vectors.select(group.alias("group"), every(chunks).alias("chunk"), F.lit(False).alias("is_query"), "vec_id", "parts")
-    rows = rows.union(queries.select(every(groups).alias("group"), chunk.alias("chunk"), F.lit(True), "vec_id", "parts"))
-    found = rows.groupBy("group", "chunk").applyInPandas(_search(k), "query_id long, vec_id long, score long")
+
+    def search(queries: DataFrame, first: int, last: int) -> DataFrame:
+        every = lambda a, b: F.explode(F.sequence(F.lit(a), F.lit(b)))
+        held = grouped.where(F.col("group").between(first, last)).withColumn("chunk", every(0, chunks - 1))
+        chunk = F.pmod(F.xxhash64("query_id"), F.lit(chunks)).cast("int")
+        asked = queries.withColumns({"group": every(first, last), "chunk": chunk})
+        keys = ["group", "chunk"]
+        return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search(k), "query_id long, vec_id long, score long")
+
+    found = search(queries, 0, 0)
+    if last > 0:
+        found = cut(found)
+        full = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+        wanted = queries.join(full.where(F.col("n") >= k), "query_id", "left").withColumn("least", F.greatest("least", "kth"))
+        found = found.union(search(wanted.drop("n", "kth"), 1, last))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
