@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import month_label
 from tillwise.schemas import SUM_MONEY
+from tillwise.session import work_dir
 
 # Offer tiers by days since the last purchase: (name, lower bound in days,
 # discount percent).  A customer who never bought gets WELCOME_OFFER.
@@ -112,3 +113,45 @@ def retention_offers(infrequent: DataFrame, tiers=RETENTION_TIERS, welcome=WELCO
     offer = offer.otherwise(F.lit(lowest[0]))
     pct = pct.otherwise(F.lit(lowest[2]))
     return infrequent.select("*", offer.alias("offer"), pct.cast("int").alias("discount_pct"))
+
+
+#: What each score ranks by, from the purchase summary.
+RFM_MEASURES = {"recency_score": "last_purchase_date", "frequency_score": "visit_days", "spend_score": "lifetime_sales"}
+
+
+def customer_rfm_scores(summary: DataFrame, scores: int = 5) -> DataFrame:
+    """Every customer's recency, frequency and spend scored from 1 to ``scores``.
+
+    A score is 1 plus the whole part of ``scores`` x the share of customers with a
+    lower value, so equal values share a score.  Customers are counted per value, and
+    the values are sorted by ranges with the count of all lower ranges added, so no task
+    sees all of them.  From that follows the value above which each score begins.
+    """
+    work_dir(summary.sparkSession)
+    summary = summary.select("customer_id", *RFM_MEASURES.values()).checkpoint()
+    total = summary.count()
+    number = {"last_purchase_date": F.unix_date("last_purchase_date")}
+    measures = [
+        F.struct(F.lit(score).alias("score"), number.get(column, F.col(column)).cast(SUM_MONEY).alias("value"))
+        for score, column in RFM_MEASURES.items()
+    ]
+    values = summary.select(F.inline(F.array(*measures))).groupBy("score", "value").agg(F.count("*").alias("n"))
+    values = values.repartitionByRange("score", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    lower_ranges = Window.partitionBy("score").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy("score", "range").agg(F.sum("n").alias("in_range"))
+    offsets = offsets.select("score", "range", F.coalesce(F.sum("in_range").over(lower_ranges), F.lit(0)).alias("offset"))
+    upto = F.col("offset") + F.sum("n").over(Window.partitionBy("score", "range").orderBy("value"))
+    counted = values.join(F.broadcast(offsets), ["score", "range"]).withColumn("upto", upto)
+    # A customer reaches the next score once this many have a lower value.
+    steps = F.explode(F.array(*(F.lit(-(-k * total // scores)) for k in range(1, scores))))
+    last_below = counted.withColumn("least", steps).where("upto - n < least and least <= upto")
+    bounds = {(r.score, r.least): r.value for r in last_below.select("score", "least", "value").collect()}
+
+    def score(name: str, column: str) -> Column:
+        value, result = number.get(column, F.col(column)).cast(SUM_MONEY), F.lit(1)
+        for k in range(1, scores):
+            if total:
+                result = result + (value > F.lit(bounds[name, -(-k * total // scores)])).cast("int")
+        return result.alias(name)
+
+    return summary.select("customer_id", *(score(name, column) for name, column in RFM_MEASURES.items()))

@@ -28,6 +28,10 @@ def retention_offers_job(spark: SparkSession, root: str) -> DataFrame:
     return customers.retention_offers(infrequent_buyers_job(spark, root))
 
 
+def customer_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm_scores(customer_purchase_summary_job(spark, root))
+
+
 # --- stores -------------------------------------------------------------------
 
 
