@@ -1,6 +1,7 @@
 import datetime as dt
 import glob
 import os
+from decimal import Decimal
 from functools import reduce
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import golden_raw_sales
 from tests.oracle import assert_same_rows, duck
-from tillwise.operators import cleaning, marts
+from tillwise.operators import cleaning, marts, quality
 from tillwise.plans import analytics, etl, etl_sql, star_sql
-from tillwise.schemas import RAW_SALES, SALES_TEAM_MART, SOURCE_TABLES
+from tillwise.schemas import PRODUCT_STAGING, PRODUCTS, RAW_SALES, SALES_TEAM_MART, SOURCE_TABLES
 from tillwise.sources import files, tables
 
 
@@ -74,6 +75,37 @@ def test_catalogue_merge_in_place_is_idempotent(spark, small, tmp_out):
     assert_same_rows(etl.read_catalogue(spark, path), con, etl_sql.PRODUCT_STAGING_UPSERT_SQL)
 
 
+def _files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_catalogue_merge_adds_changed_products_only(spark, tmp_out):
+    path = os.path.join(tmp_out, "products")
+    at = lambda day: dt.datetime(2024, 1, day)
+    # Made-up products and changes.
+    etl.write_catalogue(spark.createDataFrame([(k, f"p{k}", None, Decimal(k), at(1)) for k in range(1, 5)], PRODUCTS), path)
+    before = _files(path)
+    changes = [(1, None, None, Decimal("9.00"), "update", 1, at(2)), (2, None, None, None, "delete", 2, at(2)), (7, None, None, None, "delete", 3, at(2))]
+    staging = spark.createDataFrame(changes, PRODUCT_STAGING)
+    for _ in range(2):  # the second time nothing is left to do
+        etl.merge_catalogue(spark, path, staging)
+        assert before.items() <= _files(path).items()
+        added = spark.read.parquet(path).where("version > 0").select("product_id", "deleted", "version").collect()
+        assert sorted(map(tuple, added)) == [(1, False, 1), (2, True, 1)]
+    again = spark.createDataFrame([(2, "back", None, None, "insert", 4, at(3))], PRODUCT_STAGING)
+    etl.merge_catalogue(spark, path, again)
+    found = sorted((r.product_id, r.product_name, r.price) for r in etl.read_catalogue(spark, path).collect())
+    assert found == [(1, "p1", Decimal("9.00")), (2, "back", None), (3, "p3", Decimal("3.00")), (4, "p4", Decimal("4.00"))]
+
+
+@pytest.mark.parametrize("job", [etl.publish_marts, etl.restate_late_months, etl.customer_report_merge])
+def test_a_repeated_dimension_key_stops_the_job(spark, small, monkeypatch, job):
+    read = tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda s, root, name: read(s, root, name).union(read(s, root, name).limit(1)))
+    with pytest.raises(quality.DimensionKeyError):
+        job(spark, small)
+
+
 def test_late_cutoff_ignores_session_time_zone(spark):
     from pyspark.sql import Row
 

@@ -2,13 +2,14 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import golden_dimensions, raw_line, raw_sales
 from tests.oracle import assert_same_rows, duck
 from tests.test_catalog import BASE, CHANGES, T0, _at, _replay
-from tillwise.operators import baskets, cleaning, customers, prices, recovery, true_up
+from tillwise.operators import baskets, cleaning, customers, forecast, prices, recovery, true_up
 from tillwise.operators.catalog import merge_product_changes
-from tillwise.plans import analytics, products, products_sql
+from tillwise.plans import analytics, products, products_sql, star
 from tillwise.schemas import PRODUCT_STAGING, PRODUCTS
 
 
@@ -128,3 +129,23 @@ def test_equal_values_share_a_score(spark):
     found = sorted(map(tuple, customers.customer_rfm_scores(spark.createDataFrame(rows, schema)).collect()))
     assert found == [(k, 1 + k // 2, 1, 1 + k // 2) for k in range(10)]
     assert customers.customer_rfm_scores(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_forecast_uses_nothing_later_and_beats_last_month(spark, small):
+    daily = star.enriched_fact(spark, small).select("store_id", "sales_date", "total_cost").checkpoint()
+    found = forecast.store_sales_forecast(daily).collect()
+    sold = {(r.store_id, r.sales_date): r.total for r in daily.groupBy("store_id", "sales_date").agg(F.sum("total_cost").alias("total")).collect()}
+    last_month = sum(abs(r.actual_sales - sold.get((r.store_id, r.sales_date - dt.timedelta(28)), 0)) for r in found)
+    assert sum(abs(r.forecast_sales - float(r.actual_sales)) for r in found) < float(last_month)
+    first = min(r.sales_date for r in found)
+    changed = daily.withColumn("total_cost", F.when(F.col("sales_date") >= F.lit(first), 1).otherwise(F.col("total_cost")))
+    same = {(r.store_id, r.sales_date): r.forecast_sales for r in forecast.store_sales_forecast(changed).collect()}
+    assert same == pytest.approx({(r.store_id, r.sales_date): r.forecast_sales for r in found})
+    assert len(found) == 28 * len({r.store_id for r in found}) and all(r.actual_sales == sold.get((r.store_id, r.sales_date), 0) for r in found)
+
+
+def test_forecast_of_a_store_with_one_sale(spark):
+    rows = [(1, dt.date(2024, 1, 1), Decimal("70.00")), (2, dt.date(2024, 2, 20), Decimal("5.00"))]
+    lines = spark.createDataFrame(rows, "store_id long, sales_date date, total_cost decimal(18,2)")
+    found = forecast.store_sales_forecast(lines, dt.date(2024, 2, 1)).collect()
+    assert {r.store_id for r in found} == {1} and len(found) == 28 and all(r.forecast_sales is not None for r in found)

@@ -10,7 +10,7 @@ from tillwise.plans import analytics_sql, star_sql
 from tillwise.sources import tables
 from tillwise.streaming import jobs
 from tillwise.streaming.sinks import write_batch
-from tillwise.streaming.streaming_sql import STORE_DAILY_SALES_SQL
+from tillwise.streaming.streaming_sql import STORE_DAILY_ROLLUP_SQL, STORE_DAILY_SALES_SQL
 
 
 def _land(spark, root, landing, months):
@@ -54,6 +54,18 @@ def test_running_store_days_include_late_files(spark, small, tmp_out):
     assert_same_rows(jobs.store_daily_sales(spark, out), con, STORE_DAILY_SALES_SQL)
 
 
+def test_running_rollup_merges_old_batches(spark, small, tmp_out):
+    dims = (tables.read_shoppers(spark, small), tables.read_shops(spark, small), tables.read_sales_team(spark, small))
+    out = _drain_in_two_parts(
+        spark, small, tmp_out, lambda landing, out, ck: jobs.start_store_daily_rollup(spark, landing, *dims, out, ck, 8, merge_every=3)
+    )
+    found = jobs.store_daily_rollup(spark, out, merge_every=3)
+    assert_same_rows(found, duck(small), STORE_DAILY_ROLLUP_SQL)
+    last = max(int(folder.split("=")[1]) for folder in os.listdir(out) if "=" in folder)
+    read = jobs._unmerged(spark, out, 3).select("_batch").distinct()
+    assert last > 5 and {r._batch for r in read.collect()} <= set(range(last // 3 * 3, last + 1))
+
+
 def test_live_reports_equal_batch_reports(spark, small, tmp_out):
     con = duck(small)
     dims = (tables.read_shoppers(spark, small), tables.read_shops(spark, small), tables.read_sales_team(spark, small))

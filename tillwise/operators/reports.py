@@ -256,21 +256,22 @@ def seller_incentive_history(team_mart: DataFrame, rate: Decimal = INCENTIVE_RAT
     )
 
 
+def month_to_date(daily: DataFrame, value: str) -> Column:
+    """The store's sum of ``value`` from the first of the month up to the row's day; one row per store and day."""
+    days = Window.partitionBy("store_id", F.trunc("sales_date", "month")).orderBy("sales_date")
+    return F.sum(daily[value]).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def store_daily_rollup(team_mart: DataFrame) -> DataFrame:
     """Daily sales per store with the month-to-date running total and line count."""
-    daily = team_mart.groupBy("store_id", "sales_month", "sales_date").agg(
+    daily = team_mart.groupBy("store_id", "sales_date").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
     )
-    to_date = (
-        Window.partitionBy("store_id", "sales_month")
-        .orderBy("sales_date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return daily.select(
         "store_id",
         "sales_date",
         "line_count",
         "total_sales",
-        F.sum("line_count").over(to_date).alias("month_to_date_lines"),
-        F.sum("total_sales").over(to_date).cast(TOTAL_MONEY).alias("month_to_date_sales"),
+        month_to_date(daily, "line_count").alias("month_to_date_lines"),
+        month_to_date(daily, "total_sales").cast(TOTAL_MONEY).alias("month_to_date_sales"),
     )

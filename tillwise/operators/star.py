@@ -5,10 +5,8 @@ keys a line appears once when all three keys match and not at all otherwise.
 Dimension columns whose names clash (names, address, pincode) are qualified
 before the join, and dimension values are passed on exactly as stored.
 
-Scale: store and staff dimensions are small and are broadcast behind a checked
-row bound; the customer dimension grows with the business and is broadcast
-only while it is provably small, otherwise joined by shuffle, where adaptive
-execution splits the partition of a hot account such as the walk-in customer.
+Spark broadcasts a dimension that is small in bytes and shuffles a larger one, where
+adaptive execution splits the partition of a hot account such as the walk-in customer.
 """
 
 from __future__ import annotations
@@ -100,3 +98,15 @@ def enriched_from_store_lines(with_store: DataFrame, sales_team: DataFrame) -> D
 def enrich_sales(clean: DataFrame, shoppers: DataFrame, shops: DataFrame, sales_team: DataFrame) -> DataFrame:
     """The enriched sales fact: each clean line with its customer, store and seller."""
     return enriched_from_store_lines(sales_with_store(sales_with_customer(clean, shoppers), shops), sales_team)
+
+
+def with_known_keys(lines: DataFrame, shoppers: DataFrame, shops: DataFrame, sales_team: DataFrame) -> DataFrame:
+    """The ``lines`` that the star join keeps, without the dimensions' columns.
+
+    They may be added up beforehand by anything besides the three keys.
+    """
+    return (
+        lines.join(shoppers.select("customer_id"), "customer_id")
+        .join(shops.select(F.col("id").alias("store_id")), "store_id")
+        .join(sales_team.select(F.col("id").alias("sales_person_id")), "sales_person_id")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.parsing import month_label
 from tillwise.operators.quality import LATE_GRACE_DAYS, lands_late
 from tillwise.operators.reports import INCENTIVE_RATE
+from tillwise.operators.star import with_known_keys
 from tillwise.schemas import SUM_MONEY
 
 
@@ -28,11 +29,7 @@ def seller_month_states(
     in_time = F.when(~lands_late(grace_days), F.col("total_cost"))
     keys = ["store_id", "sales_person_id", month_label("sales_date").alias("sales_month")]
     lines = clean.groupBy("customer_id", *keys).agg(F.sum("total_cost").alias("due"), F.sum(in_time).alias("paid"))
-    known = (
-        lines.join(shoppers.select("customer_id"), "customer_id")
-        .join(shops.select(F.col("id").alias("store_id")), "store_id")
-        .join(sales_team.select(F.col("id").alias("sales_person_id")), "sales_person_id")
-    )
+    known = with_known_keys(lines, shoppers, shops, sales_team)
     return known.groupBy("store_id", "sales_person_id", "sales_month").agg(
         F.sum("due").cast(SUM_MONEY).alias("due_sales"), F.sum("paid").cast(SUM_MONEY).alias("paid_sales")
     )

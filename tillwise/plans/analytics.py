@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import customers, hierarchy, quality, stores
+from tillwise.operators import customers, forecast, hierarchy, quality, stores
 from tillwise.plans.star import clean_fact, customer_mart_rows, enriched_fact, raw_sales
 from tillwise.schemas import DIMENSION_TABLES, SOURCE_TABLES
 from tillwise.sources import tables
@@ -35,6 +35,10 @@ def customer_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
 # --- stores -------------------------------------------------------------------
 
 
+def store_sales_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.store_sales_forecast(enriched_fact(spark, root))
+
+
 def store_roster_job(spark: SparkSession, root: str) -> DataFrame:
     return stores.store_roster(enriched_fact(spark, root))
 

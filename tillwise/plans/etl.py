@@ -11,7 +11,7 @@
 * ``incremental_sales_load``: load landed files in batches, resuming after a
   stop without losing or repeating a file.
 * ``product_staging_upsert``: merge the product change log into a catalogue
-  table, rewriting only the buckets the changes touch.
+  table by adding only the products it changes.
 
 Intermediate results that several outputs share are written once and read
 back, which also cuts lineage: a lost executor recomputes from the written
@@ -58,6 +58,12 @@ def _dims(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: tables.read_table(spark, root, name) for name in ["shoppers", "shops", "sales_team"]}
 
 
+def _check_keys(dims: dict[str, DataFrame]) -> None:
+    """Stop before the star join if a dimension has a null or repeated key."""
+    keys = {"shoppers": "customer_id", "shops": "id", "sales_team": "id"}
+    quality.assert_dimension_keys(quality.dimension_key_check({name: (dims[name], key) for name, key in keys.items()}))
+
+
 # --- the whole run ------------------------------------------------------------
 
 
@@ -85,15 +91,7 @@ def run_sales_etl(
     loaded = {name: tables.read_table(spark, root, name) for name in DIMENSION_TABLES}
     quality.full_read_counts(loaded).collect()
     if check_keys:
-        quality.assert_dimension_keys(
-            quality.dimension_key_check(
-                {
-                    "shoppers": (dims["shoppers"], "customer_id"),
-                    "shops": (dims["shops"], "id"),
-                    "sales_team": (dims["sales_team"], "id"),
-                }
-            )
-        )
+        _check_keys(dims)
 
     paths = {name: f"{out}/{name}" for name in [
         "ingest_sales", "clean_sales", "rejected_sales", "enriched_sales",
@@ -129,6 +127,7 @@ def run_sales_etl(
 
 def publish_marts(spark: SparkSession, root: str, root_uri: str | None = None) -> DataFrame:
     """Write both marts and both reports below ``root_uri`` under fixed names."""
+    _check_keys(_dims(spark, root))
     root_uri = (root_uri or scratch_path(spark, "lake")).rstrip("/")
     staged = scratch_path(spark, "enriched_sales")
     files.write_parquet(enriched_fact(spark, root), staged)
@@ -158,6 +157,7 @@ def restate_late_months(
     line are rewritten, each with its full content; other partitions keep
     their files untouched (dynamic partition overwrite).
     """
+    _check_keys(_dims(spark, root))
     path = path or scratch_path(spark, "sales_team_data_mart")
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
     early = clean.where(landed_before(cutoff))
@@ -187,6 +187,7 @@ def customer_report_merge(
     report is stored by month, and only months holding a changed
     customer-month are rewritten.
     """
+    _check_keys(_dims(spark, root))
     path = path or scratch_path(spark, "customer_monthly_sales")
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
     early = marts.customer_mart(_enrich(spark, root, clean.where(landed_before(cutoff))))
@@ -302,36 +303,43 @@ def incremental_sales_load(
 
 # --- product catalogue --------------------------------------------------------
 
-CATALOGUE_BUCKETS = 16
+def write_catalogue(products: DataFrame, path: str) -> None:
+    """Store the catalogue as the first version of the table at ``path``, replacing what is there."""
+    rows = products.select(*catalog.CATALOGUE_COLUMNS, F.lit(False).alias("deleted"), F.lit(0).alias("version"))
+    rows.write.mode("overwrite").partitionBy("version").parquet(path)
 
 
-def write_catalogue(products: DataFrame, path: str, buckets: int = CATALOGUE_BUCKETS) -> None:
-    """Store the catalogue in ``buckets`` directories by product id."""
-    bucketed = products.select(*catalog.CATALOGUE_COLUMNS, F.pmod(F.col("product_id"), F.lit(buckets)).alias("bucket"))
-    files.write_partitioned_parquet(bucketed, path, ["bucket"])
+def _latest_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Each product's newest row, deleted ones included."""
+    stored = spark.read.parquet(path)
+    newest = F.max_by(F.struct(*(c for c in stored.columns if c != "product_id")), "version").alias("row")
+    return stored.groupBy("product_id").agg(newest).select("product_id", "row.*")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTS.fields])
+    latest = _latest_rows(spark, path).where("not deleted")
+    return latest.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTS.fields])
 
 
-def merge_catalogue(spark: SparkSession, path: str, staging: DataFrame, buckets: int = CATALOGUE_BUCKETS) -> None:
-    """Apply the change log to the stored catalogue, rewriting only touched buckets."""
-    current = spark.read.parquet(path)
-    touched = staging.select(F.pmod(F.col("product_id"), F.lit(buckets)).alias("bucket")).distinct()
-    affected = current.join(touched, "bucket", "left_semi").select(*catalog.CATALOGUE_COLUMNS)
-    merged = catalog.merge_product_changes(affected, staging)
-    staged = scratch_path(spark, "catalogue_merge")
-    files.write_parquet(merged, staged)
-    write_back = spark.read.parquet(staged).select(
-        *catalog.CATALOGUE_COLUMNS, F.pmod(F.col("product_id"), F.lit(buckets)).alias("bucket")
-    )
-    # Buckets whose products were all deleted must be emptied too.
-    emptied = touched.join(write_back.select("bucket").distinct(), "bucket", "left_anti").collect()
-    files.write_partitioned_parquet(write_back, path, ["bucket"], dynamic=True)
-    for row in emptied:
-        empty = spark.createDataFrame([], write_back.schema)
-        files.write_parquet(empty.drop("bucket"), f"{path.rstrip('/')}/bucket={row.bucket}")
+def merge_catalogue(spark: SparkSession, path: str, staging: DataFrame) -> None:
+    """Apply the change log to the stored catalogue by adding a version with the products it changes.
+
+    Stored files are never touched, so a stop midway loses nothing: what was added is
+    right, and the next run adds the rest.  Changes that are in the catalogue already add
+    nothing.  ``write_catalogue`` of what ``read_catalogue`` returns, to a new path, brings
+    many versions back to one.
+    """
+    latest = _latest_rows(spark, path)
+    current = latest.where("not deleted").join(staging.select("product_id").distinct(), "product_id", "left_semi")
+    current = current.select(*catalog.CATALOGUE_COLUMNS)
+    merged = catalog.merge_product_changes(current, staging)
+    changed = merged.exceptAll(current).withColumn("deleted", F.lit(False))
+    gone = current.join(merged.select("product_id"), "product_id", "left_anti").withColumn("deleted", F.lit(True))
+    work_dir(spark)
+    added = changed.unionByName(gone).checkpoint()
+    if not added.isEmpty():
+        version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1
+        added.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
 
 
 def product_staging_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

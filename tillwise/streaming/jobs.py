@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.parsing import month_label
 from tillwise.operators import cleaning, quality, reports, star
 from tillwise.schemas import CLEAN_SALES, RAW_SALES, SUM_MONEY, names
-from tillwise.streaming.sinks import read_appended, read_batches, write_batch
+from tillwise.streaming.sinks import BATCH_COLUMN, read_appended, read_batches, write_batch
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -179,6 +179,58 @@ def customer_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     return reports.customer_monthly_from_address_sales(_added_up(spark, out_dir, ADDRESS_KEYS, "address_sales"))
 
 
+#: Every so many micro-batches, the sums of all earlier ones are stored once more, added up.
+MERGE_EVERY = 50
+
+
+def start_store_daily_rollup(
+    spark: SparkSession,
+    landing_dir: str,
+    shoppers: DataFrame,
+    shops: DataFrame,
+    sales_team: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
+) -> StreamingQuery:
+    """Running line count and sales per store and day over the lines that the star join keeps.
+
+    Each micro-batch stores its own sums.  Every ``merge_every``-th one also takes in
+    the sums of all before it, so that a report never reads more batches than that.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = cleaning.clean_sales(batch).groupBy("customer_id", "store_id", "sales_person_id", "sales_date")
+        sums = lines.agg(F.count("*").alias("line_count"), F.sum("total_cost").alias("total_sales"))
+        new = star.with_known_keys(sums, shoppers, shops, sales_team).select(*DAILY_KEYS, "line_count", "total_sales")
+        if batch_id and batch_id % merge_every == 0:
+            new = new.union(_unmerged(spark, out_dir, merge_every, batch_id - 1).select(*new.columns))
+        daily = new.groupBy(*DAILY_KEYS).agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("total_sales"))
+        write_batch(daily, batch_id, out_dir)
+
+    return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "store_daily_rollup", checkpoint, handle)
+
+
+def _unmerged(spark: SparkSession, out_dir: str, merge_every: int, last: int | None = None) -> DataFrame:
+    """The latest merged sums up to batch ``last`` and those of the batches after them."""
+    batches = read_batches(spark, out_dir)
+    if last is None:
+        last = batches.agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    return batches.where(F.col(BATCH_COLUMN).between(last // merge_every * merge_every, last))
+
+
+def store_daily_rollup(spark: SparkSession, out_dir: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Daily sales per store with month-to-date figures, over all lines that have landed."""
+    daily = _unmerged(spark, out_dir, merge_every).groupBy(*DAILY_KEYS)
+    daily = daily.agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").cast(SUM_MONEY).alias("total_sales"))
+    return daily.select(
+        "*",
+        reports.month_to_date(daily, "line_count").alias("month_line_count"),
+        reports.month_to_date(daily, "total_sales").cast(SUM_MONEY).alias("month_total_sales"),
+    )
+
+
 # --- landing audit ---------------------------------------------------------------
 
 
