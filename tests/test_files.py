@@ -6,6 +6,7 @@ from tillwise.plans import files as jobs
 from tillwise.plans import star, star_sql
 from tillwise.plans.etl_sql import PARTITIONED_SCAN_SQL
 from tillwise.schemas import CLEAN_SALES
+from tillwise.sources import files
 
 
 def test_parquet_roundtrip_is_exact_and_idempotent(spark, odd, tmp_out):
@@ -19,8 +20,6 @@ def test_csv_roundtrip_keeps_awkward_text(spark, tmp_out):
     import datetime as dt
     from decimal import Decimal
 
-    from tillwise.sources import files
-
     # Made-up product names with commas, quotes, parentheses, padding and accents.
     rows = [
         ("b1", 1, 2, 'tea, "green" (loose)', dt.date(2024, 1, 2), 3, Decimal("1.50"), 2, Decimal("3.00"),
@@ -36,6 +35,17 @@ def test_csv_roundtrip_keeps_awkward_text(spark, tmp_out):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_inferred_scan_reads_many_bounded_files(spark, small, tmp_out, monkeypatch):
+    monkeypatch.setattr(files.write_csv, "__defaults__", (False, 500))
+    path = os.path.join(tmp_out, "export")
+    found = jobs.csv_scan_inferred_job(spark, small, path)
+    types = dict(found.dtypes)
+    assert (types["customer_id"], types["sales_date"], types["landed_at"]) == ("int", "date", "timestamp")
+    assert_same_rows(found.select(*(found[f.name].cast(f.dataType) for f in CLEAN_SALES)), duck(small), star_sql.CLEAN_SALES_SQL)
+    sizes = spark.read.text(path).groupBy("_metadata.file_path").count()
+    assert found.count() / 500 <= sizes.count() and sizes.where("count > 501").isEmpty()
+
+
 def test_single_file_exports(spark, small, tmp_out):
     con = duck(small)
     path = os.path.join(tmp_out, "report")

@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.parsing import month_label
 from tillwise.operators import catalog, cleaning, marts, quality, reports, star
 from tillwise.operators.generate import generate_sales
 from tillwise.operators.stores import store_roster
@@ -168,12 +169,17 @@ def restate_late_months(
 
 def refresh_mart_partitions(spark: SparkSession, root: str, all_clean: DataFrame, new_clean: DataFrame, path: str) -> None:
     """Rewrite the team-mart partitions that ``new_clean`` lines touch, from ``all_clean``."""
-    touched = marts.sales_team_mart(_enrich(spark, root, new_clean)).select(*marts.TEAM_MART_PARTITIONS).distinct()
-    full = marts.sales_team_mart(_enrich(spark, root, all_clean))
-    refreshed = full.join(touched, marts.TEAM_MART_PARTITIONS, "left_semi")
+    lines = _lines_sharing(spark, root, all_clean, new_clean, "store_id")
+    refreshed = marts.sales_team_mart(_enrich(spark, root, lines))
     files.write_partitioned_parquet(refreshed, path, marts.TEAM_MART_PARTITIONS, dynamic=True)
 
 
+def _lines_sharing(spark: SparkSession, root: str, all_clean: DataFrame, new_clean: DataFrame, key: str) -> DataFrame:
+    """All lines with the ``key`` and month of a new line that the star join keeps; only these need the join."""
+    touched = star.with_known_keys(new_clean, **_dims(spark, root)).select(key, month_label("sales_date").alias("month")).distinct()
+    return all_clean.withColumn("month", month_label("sales_date")).join(touched, [key, "month"], "left_semi")
+
+
 REPORT_KEY = ["customer_id", "sales_date_month"]
 
 
@@ -192,10 +198,11 @@ def customer_report_merge(
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
     early = marts.customer_mart(_enrich(spark, root, clean.where(landed_before(cutoff))))
     files.write_partitioned_parquet(reports.customer_monthly_sales(early), path, ["sales_date_month"])
-    late_lines = marts.customer_mart(_enrich(spark, root, clean.where(~landed_before(cutoff))))
-    changed = late_lines.select("customer_id", F.date_format("sales_date", "yyyy-MM").alias("sales_date_month")).distinct()
-    recomputed = reports.customer_monthly_sales(marts.customer_mart(_enrich(spark, root, clean)))
-    merge_report_rows(spark, path, recomputed.join(changed, REPORT_KEY, "left_semi"), changed)
+    lines = _lines_sharing(spark, root, clean, clean.where(~landed_before(cutoff)), "customer_id")
+    staged = scratch_path(spark, "customer_months")
+    files.write_parquet(reports.customer_monthly_sales(marts.customer_mart(_enrich(spark, root, lines))), staged)
+    recomputed = files.read_parquet(spark, staged, CUSTOMER_MONTHLY_SALES)
+    merge_report_rows(spark, path, recomputed, recomputed.select(*REPORT_KEY).distinct())
     return files.read_partitioned_parquet(spark, path, CUSTOMER_MONTHLY_SALES)
 
 

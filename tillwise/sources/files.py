@@ -78,14 +78,19 @@ def read_partitioned_parquet(
     return df.select(*schema.names)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write headed CSV, replacing anything at ``path``.
+#: Text may hold line breaks, so a task reads a CSV file as a whole. This bounds its work.
+CSV_ROWS_PER_FILE = 1_000_000
 
-    ``single_file`` funnels the rows through one task into one data file; use
-    it for small exports only (reports, not line-level facts).
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Write headed CSV in files of at most ``rows_per_file`` rows, replacing anything at ``path``.
+
+    ``single_file`` funnels the rows through one task into one data file of any
+    length; use it for small exports only (reports, not line-level facts).
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", 0 if single_file else rows_per_file).csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
@@ -129,13 +134,3 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("preferDate", "true")
     )
     return _restore_empty_text(reader.csv(path))
-
-
-def data_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One row per data file under ``path`` with its size, from file metadata."""
-    return (
-        spark.read.format(fmt)
-        .load(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
-        .distinct()
-    )
