@@ -38,6 +38,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+#: The type of ``row_key``.
+ROW_KEY = "struct<a: bigint, b: bigint>"
+
+
 def row_key(*columns: str) -> Column:
-    """A 64-bit key of a row's content; equal rows share it."""
-    return F.xxhash64(*(F.col(c) for c in columns))
+    """A 128-bit key of a row's content; equal rows share it, and no others among any number that can be stored."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))

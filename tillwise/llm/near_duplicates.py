@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.llm.common import broadcast_if_short, cut, row_key
+from tillwise.llm.common import ROW_KEY, broadcast_if_short, cut, row_key
 from tillwise.llm.components import connected_components
 
 ROWS_PER_BAND = 6
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = cut(
         docs.select("doc_id", "row_key", "text").mapInArrow(
-            _signatures(words), f"doc_id {id_type}, row_key long, n_shingles long, set_id binary, bands array<long>"
+            _signatures(words), f"doc_id {id_type}, row_key {ROW_KEY}, n_shingles long, set_id binary, bands array<long>"
         )
     )
     nodes = rows.where("set_id is not null").dropDuplicates(["set_id"])

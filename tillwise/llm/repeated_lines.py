@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import cut, row_key
+from tillwise.llm.common import ROW_KEY, cut, row_key
 
 #: Bits of each filter, a power of two; the second one is sent to every executor (16 MB).
 FILTER_BITS = 2**27
@@ -99,7 +99,7 @@ def _suspects(min_chars: int, long_chars: int | None, bits: int, shared):
                         found.append(digests[k])
                         long.append(digests[k] in passages)
             yield pa.RecordBatch.from_pydict(
-                {"row_key": pa.array(keys, pa.int64()), "digest": pa.array(found, pa.binary()), "long": pa.array(long, pa.bool_())}
+                {"row_key": pa.array(keys, batch["row_key"].type), "digest": pa.array(found, pa.binary()), "long": pa.array(long, pa.bool_())}
             )
 
     return run
@@ -162,7 +162,7 @@ def drop_repeated_lines(
 
     suspects = cut(
         keyed.select("row_key", "text").mapInArrow(
-            _suspects(min_chars, long_chars, filter_bits, shared), "row_key long, digest binary, long boolean"
+            _suspects(min_chars, long_chars, filter_bits, shared), f"row_key {ROW_KEY}, digest binary, long boolean"
         )
     )
     repeated = suspects.groupBy("digest").agg(F.count("*").alias("docs"), F.max("long").alias("long"))
@@ -173,7 +173,7 @@ def drop_repeated_lines(
         first = owners.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
         doomed = doomed.join(first.select("digest", F.col("first.row_key").alias("owner")), "digest")
     else:
-        doomed = doomed.withColumn("owner", F.lit(None).cast("long"))
+        doomed = doomed.withColumn("owner", F.lit(None).cast(ROW_KEY))
     owned = F.col("owner").eqNullSafe(F.col("row_key"))
     lists = doomed.groupBy(F.col("row_key").alias("__key")).agg(
         F.collect_set(F.when(~owned, F.col("digest"))).alias("__drop"), F.collect_set(F.when(owned, F.col("digest"))).alias("__once")
