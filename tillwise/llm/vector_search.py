@@ -101,8 +101,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     that repeats in ``queries`` is searched once, with its largest vector.
 
     Groups of vectors with neighbouring ids meet groups of queries in tasks of bounded
-    size.  All queries search the first group; the k-th score that they find there is the
-    least that they want from the others.
+    size.  All queries search the first group.  It holds the smallest ids, which win ties, so
+    the others only return scores above the k-th one found there.
     """
     groups = max(1, math.ceil(vectors.count() / GROUP))
     grouped = cut(vectors.repartitionByRange(groups, "vec_id").withColumn("group", F.spark_partition_id()))
@@ -122,7 +122,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     if last > 0:
         found = cut(found)
         full = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
-        wanted = queries.join(full.where(F.col("n") >= k), "query_id", "left").withColumn("least", F.greatest("least", "kth"))
+        wanted = queries.join(full.where(F.col("n") >= k), "query_id", "left").withColumn("least", F.greatest("least", F.col("kth") + 1))
         found = found.union(search(wanted.drop("n", "kth"), 1, last))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
