@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame
 #: How text splits into pieces that are encoded apart.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of which a worker remembers the tokens: the latest so many, up to twice as many, none of more characters.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 SHORT_PIECE = 64
+#: Texts that are encoded before their tokens are handed on.
+ROWS = 500
 #: Above every rank.
 NEVER = 1 << 60
 
@@ -177,7 +179,7 @@ def _encoded(shared, keep_ids: bool):
         if "encoder" not in kept:
             kept["encoder"] = ByteBpe(kept["vocabulary"])
         bpe = kept["encoder"]
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, max(whole.num_rows, 1), ROWS)):
             out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "token_ids": []}
             for text in batch["__text"].to_pylist():
                 ids = bpe.encode(text or "")
