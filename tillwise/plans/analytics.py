@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import customers, forecast, hierarchy, quality, stores
-from tillwise.plans.star import clean_fact, customer_mart_rows, enriched_fact, raw_sales
+from tillwise.operators import customer_records, customers, forecast, hierarchy, quality, retention, source_checks, stores
+from tillwise.plans.star import clean_fact, customer_mart_rows, enriched_fact, raw_sales, stored
 from tillwise.schemas import DIMENSION_TABLES, SOURCE_TABLES
 from tillwise.sources import tables
 
@@ -28,6 +28,15 @@ def retention_offers_job(spark: SparkSession, root: str) -> DataFrame:
     return customers.retention_offers(infrequent_buyers_job(spark, root))
 
 
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return retention.customer_cohort_retention(customer_mart_rows(spark, root))
+
+
+def clean_customers_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the cleaned customer table."""
+    return stored(customer_records.clean_customers(tables.read_shoppers(spark, root)), "clean_customers", path)
+
+
 def customer_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_rfm_scores(customer_purchase_summary_job(spark, root))
 
@@ -103,6 +112,14 @@ def landing_file_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.landing_file_audit(raw_sales(spark, root))
 
 
+def missing_sales_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return source_checks.missing_sales_files(raw_sales(spark, root))
+
+
+def source_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return source_checks.source_profile({name: tables.read_table(spark, root, name) for name in SOURCE_TABLES})
+
+
 def late_restatements_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_restatements(clean_fact(spark, root))
 

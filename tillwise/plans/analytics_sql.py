@@ -1,7 +1,10 @@
 """Reference SQL (DuckDB dialect) for customer analytics, store views, audits
 and the staff hierarchy.  See ``star_sql`` for how tests use these."""
 
+from pyspark.sql.types import StringType
+
 from tillwise.plans.star_sql import CLASSIFIED_CTE, CLEAN_CTE, ENRICHED_CTE, INCENTIVES_CTE
+from tillwise.schemas import SOURCE_TABLES
 
 CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
 WITH {ENRICHED_CTE}
@@ -238,3 +241,65 @@ SELECT t.manager_id, strftime(e.sales_date, '%Y-%m') AS sales_month, s.team_size
 FROM enriched e JOIN tree t ON t.member = e.sales_person_id JOIN sizes s ON s.manager_id = t.manager_id
 GROUP BY 1, 2, 3
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {ENRICHED_CTE},
+firsts AS (SELECT customer_id, date_trunc('month', min(sales_date)) AS cohort FROM customer_mart GROUP BY 1),
+cohorts AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1),
+grid AS (
+  SELECT cohort, cohort_size, unnest(range(1 + date_diff('month', cohort, (SELECT max(sales_date) FROM customer_mart)))) AS months_later
+  FROM cohorts
+),
+bought AS (
+  SELECT cohort, date_diff('month', cohort, sales_date) AS months_later, count(DISTINCT customer_id) AS customers, sum(total_cost) AS sales
+  FROM customer_mart JOIN firsts USING (customer_id) GROUP BY 1, 2
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_later, cohort_size, coalesce(customers, 0) AS active_customers,
+       CAST(coalesce(sales, 0) AS DECIMAL(28,2)) AS total_sales, coalesce(customers, 0) / cohort_size AS retention
+FROM grid LEFT JOIN bought USING (cohort, months_later)
+"""
+
+
+def _standard(column: str) -> str:
+    return f"nullif(trim(regexp_replace(nfc_normalize({column}), '[\\s\\p{{Z}}\\x0B\\x{{85}}]+', ' ', 'g')), '')"
+
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, {_standard('first_name')} AS first_name, {_standard('last_name')} AS last_name, {_standard('address')} AS address,
+       {_standard('pincode')} AS pincode, nullif(regexp_replace(phone_number, '[^0-9]', '', 'g'), '') AS phone_number, customer_joining_date
+FROM shoppers
+"""
+
+MISSING_SALES_FILES_SQL = """
+WITH paths AS (
+  SELECT DISTINCT regexp_extract(source_file,
+    '^landing/(?:pos/([0-9]{4}/[0-9]{2}/[0-9]{2})/store_([0-9]+)[.]csv|erp/([0-9]{4}/[0-9]{2}/[0-9]{2})/store_([0-9]+)[.]json)$',
+    ['a', 'b', 'c', 'd']) AS p
+  FROM pos_sales
+),
+landed AS (
+  SELECT DISTINCT TRY_CAST(p.b || p.d AS BIGINT) AS store_id, TRY_CAST(replace(p.a || p.c, '/', '-') AS DATE) AS day FROM paths
+),
+days AS (
+  SELECT store_id, CAST(unnest(range(min(day), (SELECT max(day) + 1 FROM landed WHERE store_id IS NOT NULL), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM landed WHERE store_id IS NOT NULL AND day IS NOT NULL GROUP BY store_id
+),
+missing AS (
+  SELECT store_id, day, day - CAST(row_number() OVER (PARTITION BY store_id ORDER BY day) AS INTEGER) AS run
+  FROM days ANTI JOIN landed USING (store_id, day)
+)
+SELECT store_id, min(day) AS first_missing_date, max(day) AS last_missing_date, CAST(count(*) AS INTEGER) AS missing_days
+FROM missing GROUP BY store_id, run
+"""
+
+
+def _column_profile(table: str, column: str, is_text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE regexp_full_match({column}, '[\\s\\p{{Z}}\\x0B\\x{{85}}]*'))" if is_text else "0"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+  {blank} AS blank_count, count(DISTINCT {column}) AS distinct_count,
+  coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})), 0) AS top_count FROM {table}"""
+
+
+SOURCE_PROFILE_SQL = " UNION ALL ".join(
+    _column_profile(table, field.name, isinstance(field.dataType, StringType)) for table, schema in SOURCE_TABLES.items() for field in schema
+)

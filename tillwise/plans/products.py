@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, prices, recovery, true_up
+from tillwise.operators import baskets, categories, prices, recovery, retention, true_up
+from tillwise.plans.analytics import retention_offers_job
 from tillwise.plans.star import clean_fact, raw_sales, stored
 from tillwise.sources import tables
 
@@ -24,6 +25,17 @@ def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
     return baskets.products_bought_together(clean_fact(spark, root))
 
 
+def category_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return categories.category_monthly_sales(clean_fact(spark, root), tables.read_products(spark, root))
+
+
+def retention_product_offers_job(spark: SparkSession, root: str) -> DataFrame:
+    """A product for every retention offer; offers and purchases are stored first, as they are read twice."""
+    offers = stored(retention_offers_job(spark, root), "retention_offers")
+    bought = stored(retention.bought_products(clean_fact(spark, root)), "bought_products")
+    return retention.retention_product_offers(offers, bought, products_bought_together_job(spark, root))
+
+
 def recover_rejected_sales_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Store the recovered lines as a table of their own, replacing those of an earlier run."""
     return stored(recovery.recover_rejected_sales(raw_sales(spark, root)), "recovered_sales", path)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs on products, prices, late and rejected lines."""
 
-from tillwise.plans.analytics_sql import CUSTOMER_PURCHASE_SUMMARY_SQL
+from tillwise.plans.analytics_sql import CUSTOMER_PURCHASE_SUMMARY_SQL, RETENTION_OFFERS_SQL
 from tillwise.plans.star_sql import CLASSIFIED_CTE, CLEAN_CTE
 
 # Every deletion starts a new life, in which the last value given counts.
@@ -72,6 +72,34 @@ FROM pairs p JOIN per_product a ON a.product_name = p.product_name JOIN per_prod
 WHERE 1000 * p.bill_count >= bills.n
 """
 
+CATEGORY_MONTHLY_SALES_SQL = f"""
+WITH {CLEAN_CTE},
+catalogue AS (
+  SELECT lower(trim(product_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS name, category
+  FROM products QUALIFY row_number() OVER (PARTITION BY name ORDER BY product_id) = 1
+),
+totals AS (
+  SELECT store_id, strftime(sales_date, '%Y-%m') AS sales_month, category, count(*) AS line_count, sum(total_cost) AS total_sales
+  FROM clean LEFT JOIN catalogue ON name = product_name GROUP BY ALL
+)
+SELECT store_id, sales_month, category, line_count, CAST(total_sales AS DECIMAL(28,2)) AS total_sales,
+       CAST(total_sales AS DOUBLE) / nullif(CAST(sum(total_sales) OVER (PARTITION BY store_id, sales_month) AS DOUBLE), 0) AS share
+FROM totals
+"""
+
+RETENTION_PRODUCT_OFFERS_SQL = f"""
+WITH {CLEAN_CTE},
+bought AS (SELECT DISTINCT customer_id, product_name FROM clean WHERE product_name IS NOT NULL AND total_cost > 0),
+best AS (
+  SELECT b.customer_id, p.other_product_name, p.product_name, p.confidence
+  FROM bought b JOIN ({PRODUCTS_BOUGHT_TOGETHER_SQL}) p USING (product_name)
+  WHERE NOT EXISTS (SELECT 1 FROM bought k WHERE k.customer_id = b.customer_id AND k.product_name = p.other_product_name)
+  QUALIFY row_number() OVER (PARTITION BY b.customer_id ORDER BY p.confidence DESC, p.other_product_name, p.product_name) = 1
+)
+SELECT o.customer_id, o.offer, o.discount_pct, best.other_product_name AS offered_product, best.product_name AS bought_product, best.confidence
+FROM ({RETENTION_OFFERS_SQL}) o LEFT JOIN best USING (customer_id)
+"""
+
 CUSTOMER_RFM_SCORES_SQL = f"""
 WITH summary AS ({CUSTOMER_PURCHASE_SUMMARY_SQL}),
 lower_values AS (
