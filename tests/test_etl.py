@@ -1,5 +1,4 @@
 import datetime as dt
-import glob
 import os
 from decimal import Decimal
 from functools import reduce
@@ -14,7 +13,7 @@ from tests.oracle import assert_same_rows, duck
 from tillwise.operators import cleaning, marts, quality
 from tillwise.plans import analytics, etl, etl_sql, star_sql
 from tillwise.schemas import PRODUCT_STAGING, PRODUCTS, RAW_SALES, SALES_TEAM_MART, SOURCE_TABLES
-from tillwise.sources import files, tables
+from tillwise.sources import changes, tables
 
 
 def test_two_runs_leave_the_same_outputs(spark, small, tmp_out):
@@ -39,13 +38,14 @@ def test_restatement_rewrites_only_touched_partitions(spark, small, tmp_out):
     cutoff = etl.LATE_CUTOFF
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, small))
     early = clean.where(etl.landed_before(cutoff))
-    files.write_partitioned_parquet(marts.sales_team_mart(etl._enrich(spark, small, early)), path, marts.TEAM_MART_PARTITIONS)
-    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "*", "*.parquet"))}
+    changes.write_table(marts.sales_team_mart(etl._enrich(spark, small, early)), path, marts.TEAM_MART_PARTITIONS)
+    before = _files(path)
     etl.refresh_mart_partitions(spark, small, clean, clean.where(~etl.landed_before(cutoff)), path)
-    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "*", "*.parquet"))}
-    kept = [p for p in before if p in after and after[p] == before[p]]
-    assert kept, "some partitions must keep their files"
-    assert_same_rows(files.read_partitioned_parquet(spark, path, SALES_TEAM_MART), con, star_sql.SALES_TEAM_DATA_MART_SQL)
+    after = _files(path)
+    assert before.items() <= after.items(), "stored files stay"
+    folders = lambda paths: {tuple(p.split(os.sep)[-3:-1]) for p in paths if f"{os.sep}rows{os.sep}" in p}
+    assert folders(before) - folders(after.keys() - before.keys()), "some partitions are not written anew"
+    assert_same_rows(changes.read_table(spark, path, SALES_TEAM_MART), con, star_sql.SALES_TEAM_DATA_MART_SQL)
 
 
 def test_report_merge_equals_a_full_recompute(spark, small, tmp_out):

@@ -6,6 +6,8 @@
   data-lake root.
 * ``restate_late_months``: refresh only the month-store partitions of the
   team mart that late lines touch.
+* ``compact_sales_mart``: merge the small files that repeated loads leave in the
+  team mart.
 * ``customer_report_merge``: merge recomputed customer-months into the
   published customer report instead of replacing it.
 * ``incremental_sales_load``: load landed files in batches, resuming after a
@@ -38,10 +40,11 @@ from tillwise.schemas import (
     PRODUCTS,
     RAW_SALES,
     SALES_TEAM_MART,
+    SUM_MONEY,
     names,
 )
 from tillwise.session import scratch_path, work_dir
-from tillwise.sources import files, jdbc, tables
+from tillwise.sources import changes, files, jdbc, tables
 
 # Lines landing at or after this instant (UTC) arrive after the first load.
 LATE_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
@@ -155,23 +158,37 @@ def restate_late_months(
     """Build the team mart from lines landed before ``cutoff``, then refresh it.
 
     Only the (sales_month, store_id) partitions that receive a late enriched
-    line are rewritten, each with its full content; other partitions keep
-    their files untouched (dynamic partition overwrite).
+    line are written anew, each with its full content.  Stored files are never
+    touched, so a stop midway loses nothing.
     """
     _check_keys(_dims(spark, root))
     path = path or scratch_path(spark, "sales_team_data_mart")
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
     early = clean.where(landed_before(cutoff))
-    files.write_partitioned_parquet(marts.sales_team_mart(_enrich(spark, root, early)), path, marts.TEAM_MART_PARTITIONS)
+    changes.write_table(marts.sales_team_mart(_enrich(spark, root, early)), path, marts.TEAM_MART_PARTITIONS)
     refresh_mart_partitions(spark, root, clean, clean.where(~landed_before(cutoff)), path)
-    return files.read_partitioned_parquet(spark, path, SALES_TEAM_MART)
+    return changes.read_table(spark, path, SALES_TEAM_MART)
 
 
 def refresh_mart_partitions(spark: SparkSession, root: str, all_clean: DataFrame, new_clean: DataFrame, path: str) -> None:
-    """Rewrite the team-mart partitions that ``new_clean`` lines touch, from ``all_clean``."""
+    """Replace the team-mart partitions that ``new_clean`` lines touch, from ``all_clean``."""
     lines = _lines_sharing(spark, root, all_clean, new_clean, "store_id")
     refreshed = marts.sales_team_mart(_enrich(spark, root, lines))
-    files.write_partitioned_parquet(refreshed, path, marts.TEAM_MART_PARTITIONS, dynamic=True)
+    changes.replace_partitions(refreshed, path, marts.TEAM_MART_PARTITIONS)
+
+
+def compact_sales_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files that repeated loads left in the team mart at ``path``.
+
+    One row per month and store: files before and after, and the rows and sales read
+    back afterwards.  No row is lost or repeated if the job stops midway.
+    """
+    work_dir(spark)
+    counts = changes.merge_small_files(spark, path, SALES_TEAM_MART, marts.TEAM_MART_PARTITIONS)
+    sums = changes.read_table(spark, path, SALES_TEAM_MART).groupBy(*marts.TEAM_MART_PARTITIONS).agg(
+        F.count("*").alias("row_count"), F.sum("total_cost").cast(SUM_MONEY).alias("total_sales")
+    )
+    return counts.join(sums, marts.TEAM_MART_PARTITIONS)
 
 
 def _lines_sharing(spark: SparkSession, root: str, all_clean: DataFrame, new_clean: DataFrame, key: str) -> DataFrame:
@@ -191,32 +208,28 @@ def customer_report_merge(
     Every customer-month that gains a late line is recomputed over all lines;
     its store-address rows are updated or inserted, other rows stay.  The
     report is stored by month, and only months holding a changed
-    customer-month are rewritten.
+    customer-month are written anew.
     """
     _check_keys(_dims(spark, root))
     path = path or scratch_path(spark, "customer_monthly_sales")
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
     early = marts.customer_mart(_enrich(spark, root, clean.where(landed_before(cutoff))))
-    files.write_partitioned_parquet(reports.customer_monthly_sales(early), path, ["sales_date_month"])
+    changes.write_table(reports.customer_monthly_sales(early), path, ["sales_date_month"])
     lines = _lines_sharing(spark, root, clean, clean.where(~landed_before(cutoff)), "customer_id")
     staged = scratch_path(spark, "customer_months")
     files.write_parquet(reports.customer_monthly_sales(marts.customer_mart(_enrich(spark, root, lines))), staged)
     recomputed = files.read_parquet(spark, staged, CUSTOMER_MONTHLY_SALES)
     merge_report_rows(spark, path, recomputed, recomputed.select(*REPORT_KEY).distinct())
-    return files.read_partitioned_parquet(spark, path, CUSTOMER_MONTHLY_SALES)
+    return changes.read_table(spark, path, CUSTOMER_MONTHLY_SALES)
 
 
 def merge_report_rows(spark: SparkSession, path: str, updates: DataFrame, changed_keys: DataFrame) -> None:
     """Merge ``updates`` into the month-partitioned report at ``path`` by customer-month."""
-    current = files.read_partitioned_parquet(spark, path, CUSTOMER_MONTHLY_SALES)
+    current = changes.read_table(spark, path, CUSTOMER_MONTHLY_SALES)
     months = changed_keys.select("sales_date_month").distinct()
     kept = current.join(months, "sales_date_month", "left_semi").join(changed_keys, REPORT_KEY, "left_anti")
-    merged = kept.unionByName(updates.select(*CUSTOMER_MONTHLY_SALES.names))
-    staged = scratch_path(spark, "customer_monthly_sales_merge")
-    files.write_parquet(merged, staged)
-    files.write_partitioned_parquet(
-        files.read_parquet(spark, staged, CUSTOMER_MONTHLY_SALES), path, ["sales_date_month"], dynamic=True
-    )
+    merged = kept.select(*CUSTOMER_MONTHLY_SALES.names).unionByName(updates.select(*CUSTOMER_MONTHLY_SALES.names))
+    changes.replace_partitions(merged, path, ["sales_date_month"])
 
 
 # --- batch loading of landed files --------------------------------------------
