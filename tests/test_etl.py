@@ -141,6 +141,19 @@ def test_a_file_that_lands_in_two_parts_loses_no_line(spark, tmp_out):
     assert loaded == landed.count() > 0
 
 
+def test_lines_that_land_after_their_file_was_loaded_are_added(spark, tmp_out):
+    """Made-up landing: one file grows twice, another stays as it is."""
+    raw = golden_raw_sales(spark).drop("source_file", "landed_at")
+    part = lambda name, day: raw.withColumns({"source_file": F.lit(name), "landed_at": F.lit(dt.datetime(2024, 1, day))}).select(*RAW_SALES.names)
+    landed = part("file1", 1).union(part("file2", 2))
+    for day, batches in ((None, 1), (9, 1), (9, 0), (20, 1)):
+        if batches and day:
+            landed = landed.union(part("file1", day))
+        assert etl.load_landed_files(spark, landed, tmp_out) == batches
+        loaded = etl.loaded_clean_sales(spark, tmp_out)
+        assert loaded.exceptAll(cleaning.clean_sales(landed)).isEmpty() and cleaning.clean_sales(landed).exceptAll(loaded).isEmpty()
+
+
 @pytest.mark.parametrize("fault", ["type", "column", "table"])
 def test_unreadable_dimensions_fail(spark, small, tmp_out, fault):
     for name in SOURCE_TABLES:

@@ -262,30 +262,36 @@ def load_next_batch(
 
     A batch writes its clean and quarantine rows into its own directory
     (overwritten if a stopped run left one), then commits by recording its
-    files.  A rerun after a stop therefore redoes the uncommitted batch
-    exactly once, and files already recorded are never loaded again.
+    files and the time up to which their lines have landed.  A rerun after a
+    stop therefore redoes the uncommitted batch exactly once.  A file of which
+    more lines landed since is pending again, and only these lines are loaded.
     """
     target = target.rstrip("/")
     work_dir(spark)
     loaded = _loaded(spark, target)
     landed = landed_files(raw) if landed is None else landed
-    pending = landed if loaded is None else landed.join(loaded.select("source_file"), "source_file", "left_anti")
+    if loaded is None:
+        pending = landed.withColumn("loaded_to", F.lit(None).cast("timestamp"))
+    else:
+        done = loaded.groupBy("source_file").agg(F.max("last_landed_at").alias("loaded_to"))
+        pending = landed.join(done, "source_file", "left").where("loaded_to is null or last_landed_at > loaded_to")
     batch_files = pending.orderBy("landed_at", "source_file").limit(files_per_batch)
     batch_files = batch_files.checkpoint(eager=True)
     if batch_files.isEmpty():
         return False
     batch = 0 if loaded is None else (loaded.agg(F.max("batch")).first()[0] + 1)
-    first, last = batch_files.agg(F.min("landed_at"), F.max("last_landed_at")).first()
+    first, last = batch_files.agg(F.min(F.coalesce("loaded_to", "landed_at")), F.max("last_landed_at")).first()
     # Lines are stored in landing order, so this range lets the scan skip row
     # groups by their statistics; the file list then picks the batch exactly.
     # A day of margin on each side absorbs any time-zone round trip.
     margin = dt.timedelta(days=1)
     in_range = raw.where((F.col("landed_at") >= F.lit(first - margin)) & (F.col("landed_at") <= F.lit(last + margin)))
-    lines = in_range.join(F.broadcast(batch_files.select("source_file")), "source_file", "left_semi")
+    wanted = F.broadcast(batch_files.select("source_file", "loaded_to", "last_landed_at"))
+    lines = in_range.join(wanted, "source_file").where("landed_at <= last_landed_at and (loaded_to is null or landed_at > loaded_to)")
     valid, rejected = cleaning.split_sales(lines.select(*names(RAW_SALES)))
     files.write_parquet(valid, f"{target}/{CLEAN_DIR}/batch={batch}")
     files.write_parquet(rejected, f"{target}/{REJECTED_DIR}/batch={batch}")
-    commit = batch_files.select("source_file", F.lit(batch).alias("batch"))
+    commit = batch_files.select("source_file", "last_landed_at", F.lit(batch).alias("batch"))
     commit.write.mode("overwrite").parquet(f"{target}/{LOADED_FILES}/batch={batch}")
     return True
 
