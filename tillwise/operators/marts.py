@@ -8,7 +8,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import month_label
 from tillwise.schemas import CUSTOMER_MART, SALES_TEAM_MART, names

@@ -43,20 +43,18 @@ def write_partitioned_parquet(
     df: DataFrame,
     path: str,
     partition_cols: list[str],
-    dynamic: bool = False,
     max_records_per_file: int | None = None,
 ) -> None:
     """Write Parquet in one directory per value of ``partition_cols``.
 
     Rows are rebalanced on the partition columns first, so each directory gets
     few files while adaptive execution still splits a hot partition into
-    several tasks.  ``dynamic`` replaces only the partitions present in ``df``;
-    otherwise the whole dataset is replaced.
+    several tasks.  Earlier content at ``path`` is replaced.
     """
     writer = (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_cols)
     )
     if max_records_per_file:
