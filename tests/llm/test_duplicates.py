@@ -5,6 +5,7 @@ import pytest
 
 from tillwise.llm.components import connected_components
 from tillwise.llm.near_duplicates import keep_one_per_group, near_duplicates, shingle_set
+from tillwise.llm.repeated_lines import drop_repeated_lines
 
 
 def brute_force(rows, words, percent):
@@ -46,6 +47,26 @@ def test_texts_without_words_and_repeated_rows(documents):
     assert kept.columns == documents(rows).columns
 
 
+def test_copies_are_still_found_after_repeated_lines_went(documents):
+    def lines(name, count):
+        return [" ".join(f"{name}{k}x{n}" for n in range(20)) for k in range(count)]
+
+    article, passage = lines("article", 6), lines("passage", 1)
+    near = [*article[:5], article[5].replace("article5x19", "changed")]
+    rows = [
+        (1, "\n".join(passage + lines("first", 3))),
+        (2, "\n".join(article + passage)),
+        (3, "\n".join(article + passage)),  # a copy, whose passage stands in the first document
+        (3, "\n".join(article + passage)),
+        (4, "\n".join(near)),
+        (5, "\n".join(lines("own", 3) + passage + article[:1])),
+    ]
+    cleaned = drop_repeated_lines(documents(rows), min_docs=10, min_chars=20, keep_first=True, long_chars=60, copy_percent=80)
+    texts = {r.doc_id: r.text for r in cleaned.collect()}
+    assert texts == {1: rows[0][1], 2: "\n".join(article), 3: "\n".join(article), 4: rows[4][1], 5: "\n".join(lines("own", 3))}
+    assert sorted(r.doc_id for r in keep_one_per_group(cleaned).collect()) == [1, 2, 5]
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
     assert keep_one_per_group(documents([])).count() == 0

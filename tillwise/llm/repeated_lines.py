@@ -8,12 +8,13 @@ more lines, which costs time and never changes the result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import ROW_KEY, cut, row_key
@@ -81,25 +82,49 @@ def _merged(bits: int):
     return run
 
 
+def _bytes_by_line(text: str | None, digests: list[bytes | None]) -> Counter[bytes | None]:
+    """How many bytes of ``text`` the lines of each digest take."""
+    taken: Counter[bytes | None] = Counter()
+    for digest, line in zip(digests, (text or "").encode("utf-8", "surrogatepass").split(b"\n"), strict=True):
+        taken[digest] += len(line)
+    return taken
+
+
 def _suspects(min_chars: int, long_chars: int | None, bits: int, shared):
-    """The digests of each document's lines that the second filter holds, once per document, and whether the lines are long."""
+    """The digests of each document's lines that the second filter holds, once per document.
+
+    With each: whether the line is long, how often it stands there and the bytes that it takes, all lines that have a digest, and all bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            keys, found, long = [], [], []
+            keys, found, long, counts, sizes, totals = [], [], [], [], [], []
             for key, text in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                digests = [d for d in set(line_digests(text, min_chars)) if d]
+                every = line_digests(text, min_chars)
+                digests = [d for d in set(every) if d]
                 if digests:
                     at = _positions(digests, bits)
                     hit = (twice[at >> 3] >> (7 - (at & 7)) & 1).all(axis=1)
                     passages = set(line_digests(text, long_chars)) if long_chars is not None and hit.any() else set()
+                    times, taken = Counter(every), _bytes_by_line(text, every) if hit.any() else Counter()
                     for k in np.flatnonzero(hit):
                         keys.append(key)
                         found.append(digests[k])
                         long.append(digests[k] in passages)
+                        counts.append(times[digests[k]])
+                        sizes.append(taken[digests[k]])
+                        totals.append((len(every) - times[None], taken.total()))
             yield pa.RecordBatch.from_pydict(
-                {"row_key": pa.array(keys, batch["row_key"].type), "digest": pa.array(found, pa.binary()), "long": pa.array(long, pa.bool_())}
+                {
+                    "row_key": pa.array(keys, batch["row_key"].type),
+                    "digest": pa.array(found, pa.binary()),
+                    "long": pa.array(long, pa.bool_()),
+                    "lines": pa.array(counts, pa.int64()),
+                    "size": pa.array(sizes, pa.int64()),
+                    "all_lines": pa.array([n for n, _ in totals], pa.int64()),
+                    "all_bytes": pa.array([n for _, n in totals], pa.int64()),
+                }
             )
 
     return run
@@ -134,6 +159,10 @@ def _cleaned(min_chars: int):
     return run
 
 
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + x)
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     min_docs: int = 10,
@@ -141,6 +170,7 @@ def drop_repeated_lines(
     keep_first: bool = False,
     filter_bits: int = FILTER_BITS,
     long_chars: int | None = None,
+    copy_percent: int | None = None,
 ) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs`` rows.
 
@@ -149,6 +179,12 @@ def drop_repeated_lines(
     ``doc_id`` keeps the first such line.  ``text`` is rewritten and ``n_lines`` (before) and ``n_dropped`` are
     added, replacing columns of these names; all other columns stay.
 
+    With ``keep_first`` and ``copy_percent``, a row whose lines mostly stand in one other
+    row is a copy as a whole.  It keeps the lines that this row keeps, so that a later
+    search for near duplicates finds it; otherwise only scraps of it would be left.
+    They must make up more than half of the lines, and at least so many per cent of the
+    bytes, that all further rows leave: a long passage in a short text is no copy.
+
     A null or empty text is one empty line.  Rows that lose nothing keep their
     text, nulls included; rows that lose every line get an empty one.  A repeated
     row counts as another document.
@@ -162,7 +198,7 @@ def drop_repeated_lines(
 
     suspects = cut(
         keyed.select("row_key", "text").mapInArrow(
-            _suspects(min_chars, long_chars, filter_bits, shared), f"row_key {ROW_KEY}, digest binary, long boolean"
+            _suspects(min_chars, long_chars, filter_bits, shared), f"row_key {ROW_KEY}, digest binary, long boolean, lines long, size long, all_lines long, all_bytes long"
         )
     )
     repeated = suspects.groupBy("digest").agg(F.count("*").alias("docs"), F.max("long").alias("long"))
@@ -175,9 +211,29 @@ def drop_repeated_lines(
     else:
         doomed = doomed.withColumn("owner", F.lit(None).cast(ROW_KEY))
     owned = F.col("owner").eqNullSafe(F.col("row_key"))
-    lists = doomed.groupBy(F.col("row_key").alias("__key")).agg(
-        F.collect_set(F.when(~owned, F.col("digest"))).alias("__drop"), F.collect_set(F.when(owned, F.col("digest"))).alias("__once")
+    by_owner = doomed.groupBy("row_key", "owner").agg(
+        F.collect_set(F.struct("digest", "lines", "size")).alias("found"), F.max("all_lines").alias("all_lines"), F.max("all_bytes").alias("all_bytes")
+    )
+    by_owner = by_owner.select(
+        F.col("row_key").alias("__key"),
+        "all_lines",
+        "all_bytes",
+        F.when(owned, F.col("found.digest")).alias("own"),
+        F.when(~owned, F.struct(_total("found.size").alias("size"), _total("found.lines").alias("lines"), "owner", F.col("found.digest").alias("digests"))).alias("other"),
+    )
+    lists = by_owner.groupBy("__key").agg(
+        F.collect_list("other").alias("others"),
+        F.max(F.struct("other.size", "other.lines", "other.owner")).alias("source"),
+        (F.max("all_lines") - F.coalesce(F.sum("other.lines"), F.lit(0))).alias("lines_left"),
+        (F.max("all_bytes") - F.coalesce(F.sum("other.size"), F.lit(0))).alias("bytes_left"),
+        F.flatten(F.collect_list("own")).alias("__once"),
     )
+    others = F.col("others")
+    if keep_first and copy_percent is not None:
+        most_bytes = (100 - copy_percent) * F.col("source.size") >= copy_percent * F.col("bytes_left")
+        copied = most_bytes & (F.col("source.lines") > F.col("lines_left"))
+        others = F.when(copied, F.filter("others", lambda x: x["owner"] != F.col("source.owner"))).otherwise(others)
+    lists = lists.select("__key", F.flatten(F.transform(others, lambda x: x["digests"])).alias("__drop"), "__once")
     rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     joined = docs.withColumn("__key", row_key("doc_id", "text")).join(lists, "__key", "left")
     joined = joined.select(*rest, F.col("text").alias("__text"), "__drop", "__once")
