@@ -32,9 +32,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents in which shared lines of 60 characters or more stand once in the corpus.
 
     Shorter lines also recur by chance, such as a common phrase or a line of code.  From
-    20 characters on they stand once if ten documents share them.
+    20 characters on they stand once if ten documents share them.  Copies of a whole
+    document keep its lines: the next stage removes the copies themselves.
     """
-    return drop_repeated_lines(docs, min_docs=10, min_chars=20, keep_first=True, long_chars=60).select(*docs.columns)
+    cleaned = drop_repeated_lines(docs, min_docs=10, min_chars=20, keep_first=True, long_chars=60, copy_percent=80)
+    return cleaned.select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
