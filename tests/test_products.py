@@ -123,6 +123,16 @@ def test_pairs_need_the_exact_support(spark):
     assert baskets.products_bought_together(clean.limit(0)).count() == 0
 
 
+def test_frequent_products_are_looked_up_by_hash(spark):
+    """The work for a bill doesn't grow with the number of frequent products."""
+    rows = [(1, f"b{k // 20}", f"p{k % 20}", Decimal(5)) for k in range(60)]
+    clean = spark.createDataFrame(rows, "store_id long, bill_no string, product_name string, total_cost decimal(18,2)")
+    found = baskets.products_bought_together(clean)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "array_intersect" not in plan
+    assert {r.bill_count for r in found.collect()} == {3} and found.count() == 20 * 19
+
+
 def test_equal_values_share_a_score(spark):
     rows = [(k, dt.date(2024, 1, 1 + k // 2), 1, Decimal(k * k - 20)) for k in range(10)]
     schema = "customer_id long, last_purchase_date date, visit_days long, lifetime_sales decimal(28,2)"

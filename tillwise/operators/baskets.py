@@ -32,8 +32,9 @@ def products_bought_together(clean: DataFrame, min_support: Decimal = MIN_SUPPOR
     least = max(math.ceil(min_support * total), 1)
     per_product = bills.select(F.explode("names").alias("name")).groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     frequent = per_product.checkpoint()
-    wanted = F.array(*(F.lit(row.name) for row in frequent.select("name").collect())).cast("array<string>")
-    names = F.sort_array(F.array_intersect("names", wanted))
+    wanted = [row.name for row in frequent.select("name").collect()]
+    # A membership test looks each name up; an array of the frequent names would be hashed anew for every bill.
+    names = F.sort_array(F.filter("names", lambda name: name.isin(wanted)))
     # Each name with those after it: every pair of a bill once.
     rest = bills.select(names.alias("names")).where(F.size("names") > 1).select("names", F.posexplode("names").alias("at", "a"))
     pairs = rest.select("a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("b"))
