@@ -154,6 +154,19 @@ def test_lines_that_land_after_their_file_was_loaded_are_added(spark, tmp_out):
         assert loaded.exceptAll(cleaning.clean_sales(landed)).isEmpty() and cleaning.clean_sales(landed).exceptAll(loaded).isEmpty()
 
 
+def test_small_files_are_loaded_by_few_jobs(spark, small, tmp_out, monkeypatch):
+    """The number of jobs follows the lines, however many batches the files make."""
+    raw = tables.read_raw_sales(spark, small)
+    landed = raw.select("source_file").distinct().count()
+    folders = lambda: sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(tmp_out, "clean_sales")) if "=" in d)
+    assert etl.load_landed_files(spark, raw, tmp_out, files_per_batch=1, max_batches=30) == 30
+    assert folders() == [0]
+    monkeypatch.setattr(etl, "LINES_PER_LOAD", raw.count() // 2)
+    assert etl.load_landed_files(spark, raw, tmp_out, files_per_batch=1) == landed - 30
+    assert folders()[:2] == [0, 30] and 3 <= len(folders()) <= 4
+    assert_same_rows(etl.loaded_clean_sales(spark, tmp_out), duck(small), etl_sql.INCREMENTAL_SALES_LOAD_SQL)
+
+
 @pytest.mark.parametrize("fault", ["type", "column", "table"])
 def test_unreadable_dimensions_fail(spark, small, tmp_out, fault):
     for name in SOURCE_TABLES:

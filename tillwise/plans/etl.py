@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import month_label
 from tillwise.operators import catalog, cleaning, marts, quality, reports, star
-from tillwise.operators.generate import generate_sales
+from tillwise.operators.generate import dense_index, generate_sales
 from tillwise.operators.stores import store_roster
 from tillwise.plans.star import enriched_fact, write_customer_mart, write_sales_team_mart
 from tillwise.schemas import (
@@ -239,73 +239,77 @@ CLEAN_DIR = "clean_sales"
 REJECTED_DIR = "rejected_sales"
 
 
-def _loaded(spark: SparkSession, target: str) -> DataFrame | None:
+#: Lines that one Spark job loads, as far as whole batches allow. A stop repeats no more than these.
+LINES_PER_LOAD = 20_000_000
+
+LOG_COLUMNS = "source_file string, last_landed_at timestamp, batches int, batch int"
+
+
+def _loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The files loaded so far; ``batch`` is the first batch of their load and ``batches`` how many it took."""
     try:
-        return spark.read.parquet(f"{target}/{LOADED_FILES}")
+        return spark.read.schema(LOG_COLUMNS).parquet(f"{target}/{LOADED_FILES}")
     except Exception as err:  # no batch committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], LOG_COLUMNS)
         raise
 
 
-def landed_files(raw: DataFrame) -> DataFrame:
-    """Every landed file with its earliest and latest landing, listed once for a whole run."""
-    work_dir(raw.sparkSession)
-    times = raw.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"))
-    return times.checkpoint(eager=True)
-
+def pending_files(spark: SparkSession, raw: DataFrame, loaded: DataFrame, files_per_batch: int) -> DataFrame:
+    """Landed files with lines that aren't loaded yet, numbered by ``batch`` from 0 in landing order."""
+    times = raw.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"), F.count("*").alias("lines")
+    )
+    done = loaded.groupBy("source_file").agg(F.max("last_landed_at").alias("loaded_to"))
+    pending = times.join(done, "source_file", "left").where("loaded_to is null or last_landed_at > loaded_to")
+    ordered = dense_index(pending.withColumn("landing", F.struct("landed_at", "source_file")), "landing", "at")
+    return ordered.drop("landing").withColumn("batch", F.floor(F.col("at") / files_per_batch).cast("int"))
 
-def load_next_batch(
-    spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int, landed: DataFrame | None = None
-) -> bool:
-    """Load the next ``files_per_batch`` pending files; False when none is pending.
 
-    A batch writes its clean and quarantine rows into its own directory
-    (overwritten if a stopped run left one), then commits by recording its
-    files and the time up to which their lines have landed.  A rerun after a
-    stop therefore redoes the uncommitted batch exactly once.  A file of which
-    more lines landed since is pending again, and only these lines are loaded.
+def load_landed_files(
+    spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int = 5000, max_batches: int | None = None
+) -> int:
+    """Load pending files in batches of ``files_per_batch``; returns the number of batches loaded.
+
+    One job loads as many batches as hold about ``LINES_PER_LOAD`` lines, so the number
+    of jobs follows the lines and not the files.  It writes the clean and quarantine rows
+    into a directory named after its first batch (overwritten if a stopped run left one),
+    then commits by recording its files and the time up to which their lines have landed.
+    A rerun after a stop therefore redoes the uncommitted batches exactly once.  A file of
+    which more lines landed since is pending again, and only these lines are loaded.
     """
     target = target.rstrip("/")
     work_dir(spark)
     loaded = _loaded(spark, target)
-    landed = landed_files(raw) if landed is None else landed
-    if loaded is None:
-        pending = landed.withColumn("loaded_to", F.lit(None).cast("timestamp"))
-    else:
-        done = loaded.groupBy("source_file").agg(F.max("last_landed_at").alias("loaded_to"))
-        pending = landed.join(done, "source_file", "left").where("loaded_to is null or last_landed_at > loaded_to")
-    batch_files = pending.orderBy("landed_at", "source_file").limit(files_per_batch)
-    batch_files = batch_files.checkpoint(eager=True)
-    if batch_files.isEmpty():
-        return False
-    batch = 0 if loaded is None else (loaded.agg(F.max("batch")).first()[0] + 1)
+    start = loaded.agg(F.coalesce(F.max(F.col("batch") + F.coalesce("batches", F.lit(1))), F.lit(0))).first()[0]
+    pending = pending_files(spark, raw, loaded, files_per_batch).checkpoint(eager=True)
+    found, lines = pending.agg(F.coalesce(F.max("batch") + 1, F.lit(0)), F.sum("lines")).first()
+    if not found:
+        return 0
+    end = found if max_batches is None else min(found, max_batches)
+    step = max(LINES_PER_LOAD * found // lines, 1)
+    for first in range(0, end, step):
+        upto = min(first + step, end)
+        batch_files = pending.where((F.col("batch") >= first) & (F.col("batch") < upto))
+        _load_files(spark, raw, batch_files, target, start + first, upto - first)
+    return end
+
+
+def _load_files(spark: SparkSession, raw: DataFrame, batch_files: DataFrame, target: str, batch: int, batches: int) -> None:
+    """Load and commit the batches from number ``batch`` on, which ``batch_files`` lists."""
     first, last = batch_files.agg(F.min(F.coalesce("loaded_to", "landed_at")), F.max("last_landed_at")).first()
     # Lines are stored in landing order, so this range lets the scan skip row
-    # groups by their statistics; the file list then picks the batch exactly.
+    # groups by their statistics; the file list then picks the batches exactly.
     # A day of margin on each side absorbs any time-zone round trip.
     margin = dt.timedelta(days=1)
     in_range = raw.where((F.col("landed_at") >= F.lit(first - margin)) & (F.col("landed_at") <= F.lit(last + margin)))
-    wanted = F.broadcast(batch_files.select("source_file", "loaded_to", "last_landed_at"))
+    wanted = batch_files.select("source_file", "loaded_to", "last_landed_at")
     lines = in_range.join(wanted, "source_file").where("landed_at <= last_landed_at and (loaded_to is null or landed_at > loaded_to)")
     valid, rejected = cleaning.split_sales(lines.select(*names(RAW_SALES)))
     files.write_parquet(valid, f"{target}/{CLEAN_DIR}/batch={batch}")
     files.write_parquet(rejected, f"{target}/{REJECTED_DIR}/batch={batch}")
-    commit = batch_files.select("source_file", "last_landed_at", F.lit(batch).alias("batch"))
-    commit.write.mode("overwrite").parquet(f"{target}/{LOADED_FILES}/batch={batch}")
-    return True
-
-
-def load_landed_files(
-    spark: SparkSession, raw: DataFrame, target: str, files_per_batch: int = 5000, max_batches: int | None = None
-) -> int:
-    """Load pending files batch by batch; returns the number of batches loaded."""
-    done, landed = 0, landed_files(raw)
-    while max_batches is None or done < max_batches:
-        if not load_next_batch(spark, raw, target, files_per_batch, landed):
-            break
-        done += 1
-    return done
+    commit = batch_files.select("source_file", "last_landed_at", F.lit(batches).alias("batches"))
+    files.write_parquet(commit.coalesce(1), f"{target}/{LOADED_FILES}/batch={batch}")
 
 
 def loaded_clean_sales(spark: SparkSession, target: str) -> DataFrame:
