@@ -11,6 +11,7 @@ from tillwise.operators import baskets, cleaning, customers, forecast, prices, r
 from tillwise.operators.catalog import merge_product_changes
 from tillwise.plans import analytics, products, products_sql, star
 from tillwise.schemas import PRODUCT_STAGING, PRODUCTS
+from tillwise.sources import tables
 
 
 @pytest.mark.parametrize(
@@ -48,8 +49,6 @@ def test_history_equals_a_replay_at_every_moment(spark):
 
 
 def test_current_versions_are_the_merged_catalogue(spark, odd):
-    from tillwise.sources import tables
-
     merged = merge_product_changes(tables.read_products(spark, odd), tables.read_product_staging(spark, odd)).drop("updated_at")
     current = products.product_price_history_job(spark, odd).where("valid_to is null").select(*merged.columns)
     assert current.exceptAll(merged).isEmpty() and merged.exceptAll(current).isEmpty()
@@ -159,3 +158,11 @@ def test_forecast_of_a_store_with_one_sale(spark):
     lines = spark.createDataFrame(rows, "store_id long, sales_date date, total_cost decimal(18,2)")
     found = forecast.store_sales_forecast(lines, dt.date(2024, 2, 1)).collect()
     assert {r.store_id for r in found} == {1} and len(found) == 28 and all(r.forecast_sales is not None for r in found)
+
+
+def test_product_offers_parse_the_raw_lines_once(spark, small, monkeypatch):
+    reads = []
+    read = tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda s, root, name: reads.append(name) or read(s, root, name))
+    assert products.retention_product_offers_job(spark, small).count() > 0
+    assert reads.count("pos_sales") == 1

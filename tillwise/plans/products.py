@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, categories, prices, recovery, retention, true_up
-from tillwise.plans.analytics import retention_offers_job
+from tillwise.operators import baskets, categories, customers, marts, prices, recovery, retention, star, true_up
 from tillwise.plans.star import clean_fact, raw_sales, stored
 from tillwise.sources import tables
 
@@ -30,10 +29,15 @@ def category_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_product_offers_job(spark: SparkSession, root: str) -> DataFrame:
-    """A product for every retention offer; offers and purchases are stored first, as they are read twice."""
-    offers = stored(retention_offers_job(spark, root), "retention_offers")
-    bought = stored(retention.bought_products(clean_fact(spark, root)), "bought_products")
-    return retention.retention_product_offers(offers, bought, products_bought_together_job(spark, root))
+    """A product for every retention offer; the clean lines, offers and purchases are stored first, as they are read repeatedly."""
+    columns = [*star.LINE_COLUMNS, "bill_no", "product_name"]
+    clean = stored(clean_fact(spark, root).select(*columns), "clean_sales")
+    shoppers = tables.read_shoppers(spark, root)
+    enriched = star.enrich_sales(clean, shoppers, tables.read_shops(spark, root), tables.read_sales_team(spark, root))
+    infrequent = customers.infrequent_buyers(marts.customer_mart(enriched), shoppers)
+    offers = stored(customers.retention_offers(infrequent), "retention_offers")
+    bought = stored(retention.bought_products(clean), "bought_products")
+    return retention.retention_product_offers(offers, bought, baskets.products_bought_together(clean))
 
 
 def recover_rejected_sales_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
