@@ -18,3 +18,12 @@ def test_every_customer_gets_a_probability(spark, small):
     scores = analytics.repeat_purchase_propensity_job(spark, small)
     assert scores.count() == tables.read_shoppers(spark, small).count()
     assert scores.where("propensity IS NULL OR propensity < 0 OR propensity > 1").count() == 0
+
+
+def test_sales_by_day_give_the_same_features(spark, small):
+    mart, shoppers = star.customer_mart_rows(spark, small), tables.read_shoppers(spark, small)
+    as_of = F.lit("2024-06-30").cast("date")
+    days = propensity.customer_days(mart)
+    assert days.count() < mart.count()
+    by_line, by_day = (propensity.training_set(rows, shoppers, as_of) for rows in (mart, days))
+    assert by_line.exceptAll(by_day).isEmpty() and by_day.exceptAll(by_line).isEmpty()

@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import work_dir
+
 # Length of the prediction window ("next quarter") and of the history window.
 HORIZON_DAYS = 91
 HISTORY_DAYS = 365
@@ -32,6 +34,11 @@ HOLDOUT_SHARE = 0.2
 FEATURES = ["recency_days", "visits_1y", "spend_1y", "tenure_days", "active_months_1y"]
 
 
+def customer_days(customer_mart: DataFrame) -> DataFrame:
+    """Each customer's spend per day, as ``total_cost``; stands in for the mart below."""
+    return customer_mart.groupBy("customer_id", "sales_date").agg(F.sum("total_cost").alias("total_cost"))
+
+
 def customer_features(customer_mart: DataFrame, shoppers: DataFrame, cutoff: Column) -> DataFrame:
     """History features of every customer as of ``cutoff`` (a date column)."""
     days = customer_mart.where(F.col("sales_date") <= cutoff).groupBy("customer_id", "sales_date").agg(
@@ -91,11 +98,17 @@ def fit_and_evaluate(train: DataFrame) -> tuple[object, float]:
 
 
 def repeat_purchase_propensity(customer_mart: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Every customer's probability of buying in the next quarter after the latest sale date."""
-    as_of = customer_mart.agg(F.max("sales_date")).scalar()
-    train = training_set(customer_mart, shoppers, as_of)
-    model = _pipeline().fit(train.where(~_holdout()))
-    current = customer_features(customer_mart, shoppers, as_of)
+    """Every customer's probability of buying in the next quarter after the latest sale date.
+
+    Sales are added up by day once and the training set is stored, since scaling and
+    every fit read them again.
+    """
+    work_dir(customer_mart.sparkSession)
+    days = customer_days(customer_mart).checkpoint()
+    as_of = F.lit(days.agg(F.max("sales_date")).first()[0]).cast("date")
+    train = training_set(days, shoppers, as_of).where(~_holdout()).checkpoint()
+    model = _pipeline().fit(train)
+    current = customer_features(days, shoppers, as_of)
     scored = model.transform(current)
     return scored.select(
         "customer_id",
