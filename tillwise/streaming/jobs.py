@@ -246,20 +246,12 @@ def start_landing_audit(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = cleaning.classify_sales(batch)
-        distinct_lines = classified.groupBy(
-            *cleaning.RAW_COLUMNS,
-            F.col(cleaning.REASON).alias("reason"),
-            F.col("_p_sales_date").alias("parsed_date"),
-        ).agg(F.count(F.lit(1)).alias("n"))
-        write_batch(distinct_lines, batch_id, out_dir)
+        write_batch(quality.distinct_lines(batch), batch_id, out_dir)
 
     return _start(landing_stream(spark, landing_dir, max_files_per_trigger), "landing_audit", checkpoint, handle)
 
 
 def landing_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per source file: the audit over every distinct line delivered so far."""
-    lines = read_batches(spark, out_dir).groupBy(*cleaning.RAW_COLUMNS, "reason", "parsed_date").agg(
-        F.sum("n").alias("n")
-    )
+    lines = _added_up(spark, out_dir, quality.LINE_KEYS, "n")
     return quality.file_audit_from_distinct_lines(lines)
