@@ -69,6 +69,8 @@ def test_partitioned_scan_prunes_month_directories(spark, small, tmp_out):
     assert {f.name: f.dataType.simpleString() for f in quarter.schema.fields}["store_id"] == "bigint"
     months = {os.path.basename(p) for p in glob.glob(os.path.join(path, "sales_month=*"))}
     assert len(months) > 3
+    assert {f.split("sales_month=")[1][:7] for f in quarter.inputFiles()} == {"2024-01", "2024-02", "2024-03"}
+    assert jobs.mart_quarter(spark, path, "1999-12", "2000-01").isEmpty()
 
 
 def test_manifest_counts_rows_files_and_bytes(spark, small, tmp_out):
