@@ -56,3 +56,12 @@ def test_report_scans_read_only_needed_columns(spark, small):
     plan = report._jdf.queryExecution().executedPlan().toString()
     sales_scan = [line for line in plan.split("\n") if "ReadSchema: struct<customer_id:string" in line]
     assert sales_scan and all("bill_no" not in line and "source_file" not in line for line in sales_scan)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_counted_after_lines_are_dealt_to_tasks(spark, small):
+    plan = _plan(analytics.duplicate_lines_job(spark, small))
+    assert "HashAggregate" not in plan.split("Exchange", 1)[1]
