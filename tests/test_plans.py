@@ -65,3 +65,12 @@ def _plan(df):
 def test_copies_are_counted_after_lines_are_dealt_to_tasks(spark, small):
     plan = _plan(analytics.duplicate_lines_job(spark, small))
     assert "HashAggregate" not in plan.split("Exchange", 1)[1]
+
+
+def _adds_up_before_joining(plan):
+    return "HashAggregate" in plan.rsplit("Join ", 1)[1]
+
+
+@pytest.mark.parametrize("job", [star.customer_monthly_sales_job], ids=lambda j: j.__name__)
+def test_customer_reports_add_lines_up_before_the_join(spark, small, job):
+    assert _adds_up_before_joining(_plan(job(spark, small)))

@@ -130,3 +130,15 @@ def test_shuffled_star_join_scans_the_fact_once_and_equals_sql(spark, odd):
         assert_same_rows(joined, duck(odd), star_sql.SALES_WITH_CUSTOMER_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_added_up_months_give_the_same_customer_reports_with_repeated_keys(spark):
+    shoppers, shops, team = golden_dimensions(spark)
+    dims = shoppers.union(shoppers.where("customer_id = 1")), shops, team.union(team.where("id = 3"))
+    clean = cleaning.clean_sales(golden_raw_sales(spark))
+    lines = marts.customer_mart(star.enrich_sales(clean, *dims))
+    months = marts.customer_mart(star.enrich_months(star.add_up_months(clean), *dims))
+    assert months.count() < lines.count()
+    for report in (reports.customer_billing, reports.customer_monthly_sales):
+        assert report(months).schema == report(lines).schema
+        assert sorted(map(str, report(months).collect())) == sorted(map(str, report(lines).collect()))
