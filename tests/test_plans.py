@@ -71,6 +71,6 @@ def _adds_up_before_joining(plan):
     return "HashAggregate" in plan.rsplit("Join ", 1)[1]
 
 
-@pytest.mark.parametrize("job", [star.customer_monthly_sales_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [star.customer_monthly_sales_job, star.customer_billing_job], ids=lambda j: j.__name__)
 def test_customer_reports_add_lines_up_before_the_join(spark, small, job):
     assert _adds_up_before_joining(_plan(job(spark, small)))

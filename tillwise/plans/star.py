@@ -126,7 +126,7 @@ def customer_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_billing_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_billing(customer_mart_rows(spark, root))
+    return reports.customer_billing(customer_months(spark, root))
 
 
 def salesperson_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
