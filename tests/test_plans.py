@@ -1,7 +1,7 @@
 import pytest
 
 from tillwise.operators import reports
-from tillwise.plans import analytics, star
+from tillwise.plans import analytics, etl, star
 
 # Lazy jobs whose plans are checked; jobs that write files or train a model
 # run actions while they are built and are covered elsewhere.
@@ -74,3 +74,10 @@ def _adds_up_before_joining(plan):
 @pytest.mark.parametrize("job", [star.customer_monthly_sales_job, star.customer_billing_job], ids=lambda j: j.__name__)
 def test_customer_reports_add_lines_up_before_the_join(spark, small, job):
     assert _adds_up_before_joining(_plan(job(spark, small)))
+
+
+def test_report_merge_adds_lines_up_before_the_join(spark, small, monkeypatch):
+    report, plans = reports.customer_monthly_sales, []
+    monkeypatch.setattr(etl.reports, "customer_monthly_sales", lambda mart: plans.append(_plan(mart)) or report(mart))
+    etl.customer_report_merge(spark, small)
+    assert len(plans) == 2 and all(_adds_up_before_joining(plan) for plan in plans)

@@ -213,11 +213,13 @@ def customer_report_merge(
     _check_keys(_dims(spark, root))
     path = path or scratch_path(spark, "customer_monthly_sales")
     clean = cleaning.clean_sales(tables.read_raw_sales(spark, root))
-    early = marts.customer_mart(_enrich(spark, root, clean.where(landed_before(cutoff))))
-    changes.write_table(reports.customer_monthly_sales(early), path, ["sales_date_month"])
-    lines = _lines_sharing(spark, root, clean, clean.where(~landed_before(cutoff)), "customer_id")
+    dims = _dims(spark, root)
+    early = star.enrich_months(star.add_up_months(clean.where(landed_before(cutoff))), **dims)
+    changes.write_table(reports.customer_monthly_sales(marts.customer_mart(early)), path, ["sales_date_month"])
+    late = star.add_up_months(clean.where(~landed_before(cutoff)))
+    lines = _lines_sharing(spark, root, star.add_up_months(clean), late, "customer_id")
     staged = scratch_path(spark, "customer_months")
-    files.write_parquet(reports.customer_monthly_sales(marts.customer_mart(_enrich(spark, root, lines))), staged)
+    files.write_parquet(reports.customer_monthly_sales(marts.customer_mart(star.enrich_months(lines, **dims))), staged)
     recomputed = files.read_parquet(spark, staged, CUSTOMER_MONTHLY_SALES)
     merge_report_rows(spark, path, recomputed, recomputed.select(*REPORT_KEY).distinct())
     return changes.read_table(spark, path, CUSTOMER_MONTHLY_SALES)
